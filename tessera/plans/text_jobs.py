@@ -228,7 +228,7 @@ def build_tfidf_index(spark: SparkSession, data_dir: str, out_root: str | None =
     weight, term_pos), ``idf`` (with pos), ``row_mapping`` and
     ``term_thresholds``.  Returns the postings table as written.
     """
-    run = tables.new_run(out_root or index_root(spark))
+    run = tables.new_run(out_root or index_root(spark, data_dir))
     idx = _index(spark, data_dir)
     perm = tfidf.idf_permutation(idx.idf)
     tables.write_table(perm.join(idx.idf.select("corpus", "term", "df"), ["corpus", "term"])
@@ -247,5 +247,6 @@ def build_tfidf_index(spark: SparkSession, data_dir: str, out_root: str | None =
     return spark.read.parquet(f"{run}/postings")
 
 
-def index_root(spark: SparkSession) -> str:
-    return tables.job_root(spark, "tfidf_index")
+def index_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the index built from ``data_dir`` keeps its runs (one folder per input)."""
+    return tables.job_root(spark, "tfidf_index", tables.source_key(data_dir))

@@ -10,6 +10,7 @@ works on a local disk, HDFS or an object store.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,11 @@ def job_root(spark: SparkSession, job: str, key: str = "") -> str:
     return f"{root}/{key}" if key else root
 
 
+def source_key(path: str) -> str:
+    """A short stable folder name for an input location."""
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def new_run(root: str) -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{root}/run={stamp}-{uuid.uuid4().hex[:8]}"
