@@ -199,3 +199,45 @@ def normalise_tokens(tok: DataFrame, lexicon: DataFrame) -> DataFrame:
     return (looked.groupBy("corpus", "doc_key")
             .agg(F.array_sort(F.collect_list(item)).alias("_t"))
             .select("corpus", "doc_key", F.col("_t._w").alias("tokens")))
+
+
+# Light suffix stemmer per language: one anchored alternation of common
+# inflectional endings, removed only when at least three characters remain.
+STEM_SUFFIXES = {
+    "en": ["ations", "ation", "ingly", "ings", "ing", "edly", "ed", "ies", "es", "s", "ly"],
+    "es": ["aciones", "ación", "amientos", "amiento", "mente", "ando", "iendo", "ados", "idos",
+           "ado", "ido", "es", "as", "os", "a", "o", "s"],
+    "de": ["ungen", "ung", "heiten", "heit", "keiten", "keit", "ern", "em", "en", "er", "es",
+           "e", "s"],
+    "fr": ["ations", "ation", "ements", "ement", "ments", "ment", "euses", "euse", "es", "er",
+           "ez", "e", "s"],
+}
+
+
+def stem_column(token, lang):
+    """Token with the longest listed ending of its language removed."""
+    out = token
+    for code, suffixes in STEM_SUFFIXES.items():
+        endings = "|".join(sorted(suffixes, key=len, reverse=True))
+        stemmed = F.regexp_replace(token, f"^(.{{3,}}?)({endings})$", "$1")
+        out = F.when(lang == code, stemmed).otherwise(out)
+    return out
+
+
+def stem_and_lemmatise(tok: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Token lists reduced to a stem, then mapped to the lexicon's base form of
+    that stem (or of the token itself) in the document's language."""
+    lex = (lexicon.where(F.col("kind") == "base")
+           .select(F.col("lang").alias("_lang"), F.col("term").alias("_key"), "base")
+           .dropDuplicates(["_lang", "_key"]))
+    exploded = tok.select("corpus", "doc_key", F.lower("lang").alias("_lang"),
+                          F.posexplode_outer("tokens").alias("_i", "_tok"))
+    exploded = exploded.withColumn("_stem", stem_column(F.col("_tok"), F.col("_lang")))
+    by_token = lex.select("_lang", F.col("_key").alias("_tok"), F.col("base").alias("_b1"))
+    by_stem = lex.select("_lang", F.col("_key").alias("_stem"), F.col("base").alias("_b2"))
+    looked = exploded.join(by_token, ["_lang", "_tok"], "left").join(by_stem, ["_lang", "_stem"], "left")
+    word = F.coalesce("_b1", "_b2", "_stem")
+    item = F.when(F.col("_tok").isNotNull(), F.struct("_i", word.alias("_w")))
+    return (looked.groupBy("corpus", "doc_key")
+            .agg(F.array_sort(F.collect_list(item)).alias("_t"))
+            .select("corpus", "doc_key", F.col("_t._w").alias("tokens")))

@@ -116,3 +116,8 @@ SELECT g.graph, g.valid_lines::BIGINT AS valid_lines, g.rejected_lines::BIGINT A
        coalesce(tri.n, 0)::BIGINT AS triangles, i.triangles AS expected,
        coalesce(tri.n, 0) = i.triangles AS correct
 FROM g LEFT JOIN tri USING (graph) LEFT JOIN graph_info i USING (graph)"""
+
+STREAMING_EDGE_UPSERT = """
+SELECT graph, least(src, dst) AS node_a, greatest(src, dst) AS node_b,
+       min(added_at) AS first_added_at
+FROM graph_edges WHERE src <> dst GROUP BY ALL"""

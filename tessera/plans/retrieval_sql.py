@@ -120,3 +120,6 @@ FROM ({RECALL_MEAN}) JOIN {_LEVELS} lv ON TRUE GROUP BY corpus, k, level"""
 RETRIEVAL_EVALUATION_JOB = f"""
 SELECT b.corpus, b.k, b.level, b.k_prime, a.k_prime AS k_prime_90
 FROM ({KPRIME_BY_RECALL}) b JOIN ({KPRIME_AT_90}) a USING (corpus, k)"""
+
+STREAMING_QUERY_TOPK = SCORES + """
+SELECT query_key, rf::INTEGER AS rank, doc_key, "full" FROM ranked WHERE rf <= 10"""

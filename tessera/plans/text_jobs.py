@@ -131,6 +131,12 @@ def text_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.normalise_tokens(tok, lexicon(spark, data_dir))
 
 
+def text_stem_lemmatise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token lists reduced to stems and then to lexicon lemmas, per language."""
+    tok = tfidf.tokenize(documents(spark, data_dir))
+    return tfidf.stem_and_lemmatise(tok, lexicon(spark, data_dir))
+
+
 # -- counts and weights -----------------------------------------------------
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
