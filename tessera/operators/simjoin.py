@@ -31,14 +31,21 @@ dot is aggregated map-side before the pair shuffle.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.tfidf import check_threshold, ordered_postings, term_max
 
+# The block product and the densifier run inside tasks; pickling this module's
+# functions by value ships them with each task, so executors need no installed
+# copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Float slack so that the bound filters never drop a pair on rounding error.
 SLACK = 1e-9
 
