@@ -10,6 +10,13 @@ Order of the steps, each a plain Spark SQL function:
 5. terms: maximal runs of two or more word characters (Unicode letters,
    Unicode numbers, underscore) inside each remaining token
 
+Steps 2-4 run on the whole text, not piece by piece: lower-casing the text
+lower-cases every piece, and one regular expression anchored at piece starts
+deletes the pieces holding a digit or ideograph before the split.  Terms are
+taken from the tokens joined by single blanks, which no word run can cross.
+So every step is a codegen-compiled expression and no lambda is evaluated per
+token.
+
 The patterns are written with explicit code points so that Java's regex
 engine and RE2 read them the same way (Java's ``\\w`` and ``\\s`` are ASCII-only).
 """
@@ -34,6 +41,14 @@ WHITESPACE = ("[\\t\\n\\x{0B}\\f\\r \\x{1C}-\\x{1F}\\x{85}\\x{A0}\\x{1680}"
 DIGIT_OR_CJK = ("[\\p{Nd}\\x{B2}\\x{B3}\\x{B9}\\x{2070}-\\x{2079}"
                 "\\x{2080}-\\x{2089}\\x{4E00}-\\x{9FFF}]")
 
+# A whole piece (maximal run of non-blank characters) holding a digit or a CJK
+# ideograph.  The look-behind only lets a match start where a piece starts, so
+# each piece is scanned once.
+_BLANK = WHITESPACE[:-1]
+_NOT_BLANK = "[^" + _BLANK[1:]
+PIECE_WITH_DIGIT_OR_CJK = ("(?<!" + _NOT_BLANK + ")" + _NOT_BLANK + "*" + DIGIT_OR_CJK
+                           + _NOT_BLANK + "*")
+
 # A term: two or more letters, numbers or underscores.
 WORD_RUN = "[\\p{L}\\p{N}_]{2,}"
 
@@ -45,15 +60,13 @@ def strip_punct(text: Column | str) -> Column:
 
 def tokens(text: Column | str) -> Column:
     """Ordered token array of a text (empty array for an empty text)."""
-    pieces = F.split(strip_punct(text), WHITESPACE)
-    lowered = F.transform(F.filter(pieces, lambda p: p != ""), lambda p: F.lower(p))
-    return F.filter(lowered, lambda p: ~p.rlike(DIGIT_OR_CJK))
+    kept = F.regexp_replace(F.lower(strip_punct(text)), PIECE_WITH_DIGIT_OR_CJK, "")
+    return F.array_remove(F.split(kept, WHITESPACE), "")
 
 
 def terms(token_array: Column | str) -> Column:
     """Ordered terms (runs of >= 2 word characters) taken from a token array."""
-    return F.flatten(F.transform(
-        _col(token_array), lambda t: F.regexp_extract_all(t, F.lit(WORD_RUN), 0)))
+    return F.regexp_extract_all(F.array_join(_col(token_array), " "), F.lit(WORD_RUN), 0)
 
 
 def joined(token_array: Column | str) -> Column:

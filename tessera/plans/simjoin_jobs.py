@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import simjoin as sj
 from tessera.operators import tfidf
 from tessera.plans.common import documents
+from tessera.session import ensure_checkpoint_dir
 from tessera.plans.text_jobs import CorpusIndex, build_tfidf_index, corpus_index, index_root
 from tessera.sources import tables
 
@@ -119,15 +120,24 @@ def jaccard_score(spark: SparkSession, data_dir: str, t: float = 0.8,
     """Jaccard index of the length-filtered join against the exact join."""
     idx = _index(spark, data_dir)
     heuristic = _pairs(idx, t, lengths=_token_lengths(idx), k_ratio=k_ratio)
-    exact = sj.brute_pairs(idx.weights, t)
+    exact = _pairs(idx, t)
     return sj.jaccard(heuristic, exact, idx.docs.select("corpus").distinct())
 
 
+def _stored_index(idx: CorpusIndex, weights: DataFrame, tok: DataFrame) -> CorpusIndex:
+    """The same index with its weights and tokens read from materialised tables."""
+    return CorpusIndex(idx.docs, tok, idx.tf, idx.idf, weights)
+
+
 def _method_pairs(idx: CorpusIndex, method: str, t: float, k_ratio: float,
                   order: DataFrame) -> DataFrame:
-    if method == "exact":
-        return sj.brute_pairs(idx.weights, t)
-    if method == "prefix":
+    """Pairs above t by one exact-answer method.
+
+    ``exact`` and ``prefix`` both run the prefix-filtered join without a length
+    filter (it returns every pair above t); the two ``length_*`` methods add
+    the length-ratio condition measured in distinct tokens or weighted terms.
+    """
+    if method in ("exact", "prefix"):
         return _pairs(idx, t, order=order)
     if method == "length_tokens":
         return _pairs(idx, t, lengths=_token_lengths(idx), k_ratio=k_ratio, order=order)
@@ -140,24 +150,44 @@ def _method_pairs(idx: CorpusIndex, method: str, t: float, k_ratio: float,
 METHODS = ["exact", "prefix", "length_tokens", "length_terms"]
 
 
+def _checked(thresholds, k_ratio) -> list[float]:
+    thresholds = sorted(set(float(t) for t in (thresholds or THRESHOLDS)))
+    for t in thresholds:
+        tfidf.check_threshold(t)
+    sj.check_ratio(k_ratio)
+    return thresholds
+
+
 def pairs_summary(spark: SparkSession, data_dir: str,
                   thresholds: list[float] | None = None, k_ratio: float = LENGTH_RATIO) -> DataFrame:
-    """Pairs found by each exact-answer method at each threshold, per corpus."""
+    """Pairs found by each exact-answer method at each threshold, per corpus.
+
+    Every method returns all of its pairs above t with their similarity, so a
+    method run once at the lowest threshold holds its answer for every higher
+    threshold too: the pairs whose similarity exceeds it.  The index is
+    checkpointed once and shared by the methods.
+    """
+    thresholds = _checked(thresholds, k_ratio)
+    ensure_checkpoint_dir(spark)
     idx = _index(spark, data_dir)
+    idx = _stored_index(idx, idx.weights.checkpoint(), idx.tok.checkpoint())
     corpora = idx.docs.select("corpus").distinct()
     order = tfidf.idf_permutation(idx.idf)
-    parts = []
-    for t in thresholds or THRESHOLDS:
-        for method in METHODS:
-            counts = _method_pairs(idx, method, t, k_ratio, order).groupBy("corpus").agg(
-                F.count("*").alias("pairs"))
-            parts.append(corpora.join(counts, "corpus", "left").select(
-                "corpus", F.lit(method).alias("method"), F.lit(float(t)).alias("threshold"),
-                F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lowest = thresholds[0]
+    found = None
+    for method in METHODS:
+        part = _method_pairs(idx, method, lowest, k_ratio, order).select(
+            "corpus", F.lit(method).alias("method"), "similarity")
+        found = part if found is None else found.unionByName(part)
+    levels = F.array(*[F.lit(t) for t in thresholds])
+    counts = (found.select("corpus", "method", F.explode(
+                  F.filter(levels, lambda t: F.col("similarity") > t)).alias("threshold"))
+              .groupBy("corpus", "method", "threshold").agg(F.count("*").alias("pairs")))
+    cells = F.array(*[F.struct(F.lit(m).alias("method"), F.lit(t).alias("threshold"))
+                      for m in METHODS for t in thresholds])
+    grid = corpora.select("corpus", F.inline(cells))
+    return grid.join(counts, ["corpus", "method", "threshold"], "left").select(
+        "corpus", "method", "threshold", F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"))
 
 
 def method_comparison_job(spark: SparkSession, data_dir: str,
@@ -165,36 +195,44 @@ def method_comparison_job(spark: SparkSession, data_dir: str,
                           eps: float = 0.3, seed: int = 0, out_root: str | None = None) -> DataFrame:
     """Whole comparison run.
 
-    Validates thresholds, K and eps; runs every method at every threshold and
-    stores its pairs (partitioned by method and threshold, one folder per
-    run); records each run's elapsed seconds; returns pair counts and the
-    Jaccard index against the exact pairs.  The projection method is run and
-    stored but not part of the returned rows.
+    Validates thresholds, K and eps; writes the tf-idf index of the corpus
+    once into the run folder; runs every method at every threshold on it,
+    stores its pairs (partitioned by method and threshold) and records each
+    run's elapsed seconds; returns pair counts and the Jaccard index against
+    the exact pairs.  The projection method is run and stored but not part of
+    the returned rows.
     """
-    thresholds = list(thresholds or THRESHOLDS)
-    for t in thresholds:
-        tfidf.check_threshold(t)
-    sj.check_ratio(k_ratio)
+    thresholds = _checked(thresholds, k_ratio)
     sj.check_eps(eps)
     run = tables.new_run(out_root or tables.job_root(spark, "method_comparison"))
     idx = _index(spark, data_dir)
+    tables.write_table(idx.weights, f"{run}/index/weights")
+    tables.write_table(idx.tok, f"{run}/index/tokens")
+    idx = _stored_index(idx, spark.read.parquet(f"{run}/index/weights"),
+                        spark.read.parquet(f"{run}/index/tokens"))
     corpora = idx.docs.select("corpus").distinct()
     order = tfidf.idf_permutation(idx.idf)
     timings = []
+    start = time.perf_counter()
+    tables.write_table(sj.random_projection(idx.weights, sj.jl_dim(tfidf.fit_sizes(idx.tok), eps),
+                                            seed), f"{run}/projected_vectors")
+    projection_seconds = time.perf_counter() - start
+    vecs = spark.read.parquet(f"{run}/projected_vectors")
+    blocks = _blocks_for(idx)
     for t in thresholds:
         for method in METHODS:
             start = time.perf_counter()
             path = f"{run}/pairs/method={method}/threshold={t}"
-            tables.write_table(_method_pairs(idx, method, t, k_ratio, order).select(*sj.PAIR_KEYS, "similarity"),
-                               path)
+            tables.write_table(_method_pairs(idx, method, t, k_ratio, order)
+                               .select(*sj.PAIR_KEYS, "similarity"), path)
             timings.append({"method": method, "threshold": t,
                             "seconds": time.perf_counter() - start})
         start = time.perf_counter()
-        vecs = sj.random_projection(idx.weights, sj.jl_dim(tfidf.fit_sizes(idx.tok), eps), seed)
-        tables.write_table(sj.projected_pairs(vecs, t, _blocks_for(idx)),
+        tables.write_table(sj.projected_pairs(vecs, t, blocks),
                            f"{run}/pairs/method=projection/threshold={t}")
         timings.append({"method": "projection", "threshold": t,
-                        "seconds": time.perf_counter() - start})
+                        "seconds": time.perf_counter() - start,
+                        "projection_seconds": projection_seconds})
     tables.write_text(spark, f"{run}/timings.json", json.dumps(timings))
     stored = spark.read.parquet(f"{run}/pairs")
     parts = []

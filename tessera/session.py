@@ -10,9 +10,13 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: adaptive execution re-plans joins from measured
 # sizes (a broadcast only happens when the runtime size is under the threshold),
 # splits skewed shuffle partitions of hot keys, and coalesces small partitions.
+# Text work costs far more CPU per shuffled byte than the shuffle itself, so
+# coalescing stops at 64 KB partitions: a small corpus is still tokenized by
+# every core instead of by one task holding all of it.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
