@@ -40,6 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.tfidf import check_threshold, ordered_postings, term_max
+from tessera.session import ensure_checkpoint_dir
 
 # The block product and the densifier run inside tasks; pickling this module's
 # functions by value ships them with each task, so executors need no installed
@@ -80,6 +81,12 @@ def _prefix_candidates(weights: DataFrame, order: DataFrame, t: float,
     bound = F.least(F.col("cum"), F.sqrt("sq"))
     before = F.least(F.col("cum_prev"), F.sqrt("sq_prev"))
     ordered = ordered.withColumn("_kept", bound > t - SLACK).withColumn("_before", before)
+    # Candidates, cuts and verification all read the ordered postings: write
+    # them once to the shared checkpoint folder instead of re-deriving
+    # tokens, weights and term maxima in each branch.
+    ensure_checkpoint_dir(ordered.sparkSession)
+    ordered = ordered.select("corpus", "doc_key", "term", "pos", "weight", "_kept",
+                             "_before").checkpoint(eager=True)
     kept = ordered.where("_kept")
     cuts = kept.groupBy("corpus", "doc_key").agg(F.min("pos").alias("cut"),
                                                   F.min("_before").alias("pb"))

@@ -41,6 +41,28 @@ def term_frequency(tok: DataFrame, key: str = "doc_key") -> DataFrame:
             .groupBy("corpus", key, "term").agg(F.count("*").alias("tf")))
 
 
+def term_frequency_marked(tok: DataFrame, nonempty_only: bool = True,
+                          key: str = "doc_key") -> DataFrame:
+    """Term frequencies plus one row with a null term for each document in the
+    idf fit set (non-empty documents, or all).
+
+    Term counts, document frequencies and fit-set sizes all come from this one
+    aggregate, so the corpus is read and tokenized once for all three.
+    """
+    in_fit = (F.size("tokens") > 0) if nonempty_only else F.lit(True)
+    marker = F.when(in_fit, F.array(F.lit(None).cast("string"))).otherwise(
+        F.array().cast("array<string>"))
+    return (tok.select("corpus", key, F.explode(F.concat("terms", marker)).alias("term"))
+            .groupBy("corpus", key, "term").agg(F.count("*").alias("tf")))
+
+
+def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(term frequencies, fit-set sizes ``(corpus, n)``) of a marked frequency table."""
+    tf = marked.where(F.col("term").isNotNull())
+    sizes = marked.where(F.col("term").isNull()).groupBy("corpus").agg(F.count("*").alias("n"))
+    return tf, sizes
+
+
 def distinct_terms(tok: DataFrame) -> DataFrame:
     """Distinct tokens per document (0 for documents without tokens)."""
     return tok.select("corpus", "doc_key",

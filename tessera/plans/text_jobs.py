@@ -28,8 +28,8 @@ class CorpusIndex:
 def corpus_index(docs: DataFrame, nonempty_fit: bool = True) -> CorpusIndex:
     """Tokenize, count, fit idf (on non-empty documents, or on all) and weight."""
     tok = tfidf.tokenize(docs)
-    tf = tfidf.term_frequency(tok)
-    idf = tfidf.idf_fit(tf, tfidf.fit_sizes(tok, nonempty_only=nonempty_fit))
+    tf, sizes = tfidf.split_marked(tfidf.term_frequency_marked(tok, nonempty_only=nonempty_fit))
+    idf = tfidf.idf_fit(tf, sizes)
     return CorpusIndex(docs, tok, tf, idf, tfidf.tfidf_weights(tf, idf))
 
 

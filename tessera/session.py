@@ -54,6 +54,11 @@ def shared_dir(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # One machine runs every task of a local session, so its own disk is
+        # shared by all of them.
+        folder = tempfile.mkdtemp(prefix="tessera-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     if not folder:
         raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder")
     return folder.rstrip("/")
