@@ -11,6 +11,7 @@ from tessera.operators import retrieval as rt
 from tessera.operators import tfidf
 from tessera.plans.common import documents, queries, vectors
 from tessera.plans.text_jobs import corpus_index
+from tessera.session import ensure_checkpoint_dir
 from tessera.sources import tables
 
 
@@ -37,6 +38,17 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
                        vectors(spark, data_dir), blocks)
 
 
+def _shared_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score table written once to the shared checkpoint folder.
+
+    Candidate unions, probe ranks and recall curves read the scores in several
+    branches (top lists by three scores, rank histograms); reading a written
+    table keeps tokenization, weighting and dense dot products to one pass.
+    """
+    ensure_checkpoint_dir(spark)
+    return _scores(spark, data_dir).checkpoint(eager=True)
+
+
 def sparse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dot product of query and document tf-idf vectors, pairs sharing a term."""
     idx = corpus_index(documents(spark, data_dir), nonempty_fit=False)
@@ -71,17 +83,17 @@ def ground_truth(spark: SparkSession, data_dir: str, ks: list[int] | None = None
 
 def candidate_union(spark: SparkSession, data_dir: str, k_prime: int = 10) -> DataFrame:
     """Union of the top-k' sparse and dense lists, with full ranks."""
-    return rt.candidate_union(_scores(spark, data_dir), k_prime)
+    return rt.candidate_union(_shared_scores(spark, data_dir), k_prime)
 
 
 def reranked_topk(spark: SparkSession, data_dir: str, k: int = 10, k_prime: int = 10) -> DataFrame:
     """Candidate union at k' re-ranked by full score, best k."""
-    return rt.reranked_topk(_scores(spark, data_dir), k, k_prime)
+    return rt.reranked_topk(_shared_scores(spark, data_dir), k, k_prime)
 
 
 def recall_curve(spark: SparkSession, data_dir: str, ks: list[int] | None = None) -> DataFrame:
     """Recall of the re-ranked candidate union per query, k and budget k'."""
-    return rt.recall_curve(_scores(spark, data_dir), queries(spark, data_dir), ks)
+    return rt.recall_curve(_shared_scores(spark, data_dir), queries(spark, data_dir), ks)
 
 
 def recall_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +113,7 @@ def kprime_by_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_candidates(spark: SparkSession, data_dir: str, max_k_prime: int = 100) -> DataFrame:
     """Documents entering each query's candidate union, at the budget where they enter."""
-    return rt.new_candidates(_scores(spark, data_dir), max_k_prime)
+    return rt.new_candidates(_shared_scores(spark, data_dir), max_k_prime)
 
 
 def retrieval_evaluation_job(spark: SparkSession, data_dir: str, ks: list[int] | None = None,
