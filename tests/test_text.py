@@ -90,3 +90,67 @@ def test_threshold_must_be_in_range():
         tfidf.check_threshold(1.5)
     with pytest.raises(ValueError):
         tfidf.check_threshold(-0.1)
+
+
+# Brute-force tokenizer, character by character, for hand-built texts.
+_ASCII_PUNCT = set("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~") | {"•"}
+_BLANKS = set("\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0     　"
+              + "".join(chr(c) for c in range(0x2000, 0x200B)))
+
+
+def _digit_or_cjk(ch):
+    import unicodedata
+    c = ord(ch)
+    return (unicodedata.category(ch) == "Nd" or ch in "²³¹"
+            or 0x2070 <= c <= 0x2089 or 0x4E00 <= c <= 0x9FFF)
+
+
+def _brute_tokens(body):
+    if body is None:
+        return None
+    kept = "".join(ch for ch in body if ch not in _ASCII_PUNCT)
+    pieces, cur = [], ""
+    for ch in kept:
+        if ch in _BLANKS:
+            pieces.append(cur)
+            cur = ""
+        else:
+            cur += ch
+    pieces.append(cur)
+    return [p.lower() for p in pieces if p and not any(_digit_or_cjk(ch) for ch in p)]
+
+
+def _brute_terms(tokens):
+    import re
+    return None if tokens is None else [
+        m for t in tokens for m in re.findall(r"[^\W]{2,}", t)]
+
+
+ODD_TEXTS = [
+    "covid19 Vaccine 19covid co19vid plain",
+    "x² value ¹st H₂O water",
+    "日本語 text mixed中word end",
+    "wor-ld a_b c.d •bullet• (x)",
+    "  leading\ttabs\nand nbsp em　ideo  ",
+    "Straße ÉCOLE café naïve",
+    "1 2 3 ... !!!",
+    "a b c d",
+    "",
+    "   \t ",
+    None,
+    "long" * 5000 + " " + "x" * 3000 + "7" + "y" * 3000 + " tail",
+    "١٢ arabic-indic digits १ devanagari",
+]
+
+
+def test_tokenizer_matches_brute_force(spark):
+    rows = [(str(i), t) for i, t in enumerate(ODD_TEXTS)]
+    df = spark.createDataFrame(rows, "doc_key string, body string")
+    got = {r["doc_key"]: (r["tokens"], r["terms"]) for r in df.select(
+        "doc_key", text.tokens("body").alias("tokens"),
+        text.terms(text.tokens("body")).alias("terms")).collect()}
+    for key, body in rows:
+        want = _brute_tokens(body)
+        toks, terms = got[key]
+        assert toks == want, (key, toks, want)
+        assert terms == _brute_terms(want), (key, terms)
