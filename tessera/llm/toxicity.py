@@ -23,6 +23,8 @@ SAMPLE_ROWS = 10_000
 N_WORDS = 256
 FOLDS = 4
 MIN_ROWS_WITH_WORD = 3
+#: How many standard errors a word's share must differ between a category's classes.
+MIN_DEVIATION = 5.0
 RIDGE = 1.0
 
 _PUNCTUATION = b".,;:!?\"'()[]"
@@ -93,8 +95,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], id
 
     ``labels`` has ``id_col`` and a 0/1 column per category, in the order of the
     chain; rows with a null in any of them are left out.  Equal texts share a fold.
-    The words are those whose share of rows differs most between a category's
-    two classes.  A category with a single class gets a constant model.
+    The words are those whose share of rows differs most clearly between a
+    category's two classes; words that differ by chance would drown the telling ones
+    in long texts.  A category with a single class gets a constant model.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     chosen = (labels.select(id_col, *[F.col(c).cast("int").alias(f"y{i}") for i, c in enumerate(categories)])
@@ -106,11 +109,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], id
                     keep=["fold", *ys]).checkpoint()
     sums = rows.agg(F.count("*"), *[F.sum(y) for y in ys]).first()
     total, positives = sums[0], [s or 0 for s in sums[1:]]
-    n = F.count("*")
-    gaps = [F.abs(F.sum(y) / max(1, p) - (n - F.sum(y)) / max(1, total - p)) for y, p in zip(ys, positives)]
+    n, share = F.count("*"), F.count("*") / max(1, total)
+    gaps = [F.abs(F.sum(y) / max(1, p) - (n - F.sum(y)) / max(1, total - p))
+            / F.sqrt(share * (1 - share) * (1 / max(1, p) + 1 / max(1, total - p)) + 1e-12)
+            for y, p in zip(ys, positives)]
     telling = (rows.select(F.explode("words").alias("word"), *ys).groupBy("word")
                .agg(n.alias("n"), F.array_max(F.array(*gaps)).alias("gap"))
-               .filter(F.col("n") >= MIN_ROWS_WITH_WORD).orderBy(F.desc("gap"), "word").limit(n_words))
+               .filter((F.col("n") >= MIN_ROWS_WITH_WORD) & (F.col("gap") >= MIN_DEVIATION))
+               .orderBy(F.desc("gap"), "word").limit(n_words))
     words = [bytes(r["word"]) for r in telling.collect()]
     place = {w: i for i, w in enumerate(words)}
     # The driver gets the places of the chosen words only: a few numbers per sampled row.

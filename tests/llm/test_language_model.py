@@ -51,7 +51,7 @@ def test_context_helps_on_held_out_texts(spark):
     texts = [" ".join(phrases[(i * k) % 40] for k in range(1, 20)) for i in range(1, 60)]
     scores = score_texts(documents(spark, texts), F.col("doc_id") % 4 != 0).filter("held_out")
     model, base = scores.agg(F.sum("score"), F.sum("base_score")).first()
-    assert model > 0.8 * base
+    assert model > 0.95 * base
 
 
 def test_empty_corpora(spark):

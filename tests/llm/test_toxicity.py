@@ -24,8 +24,8 @@ def labelled(spark, n=600):
 
 def test_held_out_accuracy(spark):
     docs, labels = labelled(spark)
-    chain = train_toxicity(docs, labels.filter("doc_id % 3 != 0 or doc_id % 18 = 0"), ["insult", "threat"])
-    held = predict_toxicity(docs, chain).join(labels, "doc_id").filter("doc_id % 3 = 0 and doc_id % 18 != 0").collect()
+    chain = train_toxicity(docs, labels.filter("doc_id % 5 != 0"), ["insult", "threat"])
+    held = predict_toxicity(docs, chain).join(labels, "doc_id").filter("doc_id % 5 = 0").collect()
     assert np.mean([(r["p_insult"] > 0.5) == r["insult"] for r in held]) > 0.97
     assert np.mean([(r["p_threat"] > 0.5) == r["threat"] for r in held]) > 0.95
 
