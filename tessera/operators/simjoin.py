@@ -228,17 +228,24 @@ def _densify(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def random_projection(weights: DataFrame, dims: DataFrame, seed: int = 0,
                       per_term: int = 8) -> DataFrame:
-    """``(corpus, doc_key, vec)``: each document's vector projected to its corpus's dim."""
+    """``(corpus, doc_key, vec)``: each document's vector projected to its corpus's dim.
+
+    A corpus of one document has dimension 0, so its vector is empty.
+    """
     vocab = weights.select("corpus", "term").distinct()
-    entries = projection_entries(vocab, dims, seed, per_term)
+    entries = projection_entries(vocab, dims.where("dim > 0"), seed, per_term)
     sums = (weights.join(entries, ["corpus", "term"])
             .groupBy("corpus", "doc_key", "comp")
             .agg(F.sum(F.col("weight") * F.col("value")).alias("v")))
     packed = (sums.groupBy("corpus", "doc_key")
               .agg(F.collect_list("comp").alias("comps"), F.collect_list("v").alias("vals"))
               .join(dims.select("corpus", "dim"), "corpus"))
-    return packed.mapInPandas(lambda it: (_densify(p) for p in it),
-                              "corpus string, doc_key string, vec array<double>")
+    projected = packed.mapInPandas(lambda it: (_densify(p) for p in it),
+                                   "corpus string, doc_key string, vec array<double>")
+    single = (weights.join(dims.where("dim = 0").select("corpus"), "corpus")
+              .select("corpus", "doc_key").distinct()
+              .withColumn("vec", F.array().cast("array<double>")))
+    return projected.unionByName(single)
 
 
 def _block_pair_scores(t: float):

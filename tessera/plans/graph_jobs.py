@@ -43,6 +43,11 @@ def triangle_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.triangle_check(triangle_count(spark, data_dir), graph_info(spark, data_dir))
 
 
+def clustering_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triangles through every node and the share of its neighbour pairs that are joined."""
+    return g.clustering_coefficients(g.simple_edges(graph_edges(spark, data_dir)))
+
+
 def graph_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density from declared node and edge counts."""
     return g.graph_density(graph_info(spark, data_dir))
@@ -93,8 +98,9 @@ def triangle_job(spark: SparkSession, data_dir: str, out_root: str | None = None
     tables.write_table(tagged.where(F.col("status") != "skip")
                        .select("graph", "line_no", "line", "src", "dst", "status"),
                        f"{run}/lines", partition_by=["status"])
-    parsed = spark.read.parquet(f"{run}/lines").where(F.col("status") == "edge")
-    rejected = spark.read.parquet(f"{run}/lines").where(F.col("status") == "reject")
+    written = spark.read.schema(tagged.schema).parquet(f"{run}/lines")  # may hold no line
+    parsed = written.where(F.col("status") == "edge")
+    rejected = written.where(F.col("status") == "reject")
     counts = (lines.select("graph").distinct()
               .join(parsed.groupBy("graph").agg(F.count("*").alias("valid_lines")), "graph", "left")
               .join(rejected.groupBy("graph").agg(F.count("*").alias("rejected_lines")),

@@ -57,6 +57,16 @@ SELECT coalesce(f.graph, i.graph) AS graph, f.triangles AS found, i.triangles AS
        f.triangles = i.triangles AS correct
 FROM found f FULL OUTER JOIN graph_info i ON f.graph = i.graph"""
 
+CLUSTERING_COEFFICIENTS = f"""
+WITH e AS ({SIMPLE_EDGES}), t AS ({_TRIANGLES}),
+ends AS (SELECT graph, node_a AS node FROM e UNION ALL SELECT graph, node_b FROM e),
+corners AS (SELECT graph, a AS node FROM t UNION ALL SELECT graph, b FROM t UNION ALL SELECT graph, c FROM t),
+d AS (SELECT graph, node, count(*) AS degree FROM ends GROUP BY graph, node),
+n AS (SELECT graph, node, count(*) AS triangles FROM corners GROUP BY graph, node)
+SELECT graph, node, degree::BIGINT AS degree, coalesce(triangles, 0)::BIGINT AS triangles,
+       CASE WHEN degree > 1 THEN 2.0::DOUBLE * coalesce(triangles, 0) / (degree * (degree - 1)) END AS clustering
+FROM d LEFT JOIN n USING (graph, node)"""
+
 GRAPH_DENSITY = """
 SELECT graph, nodes, edges,
        CASE WHEN nodes >= 2 THEN 2.0 * edges / (nodes::DOUBLE * (nodes - 1)) END AS density

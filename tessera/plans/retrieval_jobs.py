@@ -134,8 +134,9 @@ def retrieval_evaluation_job(spark: SparkSession, data_dir: str, ks: list[int] |
     tables.write_table(scores.select("corpus", "query_key", "doc_key", "sparse")
                        .where(F.col("sparse") != 0), f"{run}/sparse_scores")
     tables.write_table(rt.dense_scores(scores), f"{run}/dense_scores")
-    tables.write_table(rt.recall_curve(scores, q, ks), f"{run}/recall", partition_by=["k"])
-    curves = spark.read.parquet(f"{run}/recall")
+    curves = rt.recall_curve(scores, q, ks)
+    tables.write_table(curves, f"{run}/recall", partition_by=["k"])
+    curves = spark.read.schema(curves.schema).parquet(f"{run}/recall")
     mean = rt.recall_mean(curves)
     summary = (rt.kprime_by_recall(mean)
                .join(rt.kprime_at_90(mean).withColumnRenamed("k_prime", "k_prime_90"),

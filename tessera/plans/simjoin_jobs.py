@@ -13,7 +13,7 @@ from tessera.operators import simjoin as sj
 from tessera.operators import tfidf
 from tessera.plans.common import documents
 from tessera.session import ensure_checkpoint_dir
-from tessera.plans.text_jobs import CorpusIndex, build_tfidf_index, corpus_index, index_root
+from tessera.plans.text_jobs import CorpusIndex, build_tfidf_index, corpus_index, index_inputs, index_root
 from tessera.sources import tables
 
 THRESHOLDS = [0.8, 0.85, 0.9]
@@ -256,12 +256,13 @@ def pairwise_similarity_job(spark: SparkSession, data_dir: str, t: float = 0.9,
                             out_root: str | None = None) -> DataFrame:
     """Whole distributed similarity join over the stored tf-idf index.
 
-    Reads the newest committed index (building it first when there is none),
+    Reads the stored index, building it first when there is none or when the corpus
+    has changed since;
     finds every pair above t with the idf-order prefix filter, and writes the
     pairs with threshold and method plus the elapsed time of the join.
     """
     tfidf.check_threshold(t)
-    index = tables.latest_run(spark, index_root(spark, data_dir))
+    index = tables.run_for_inputs(spark, index_root(spark, data_dir), index_inputs(spark, data_dir))
     if index is None:
         build_tfidf_index(spark, data_dir)
         index = tables.latest_run(spark, index_root(spark, data_dir))

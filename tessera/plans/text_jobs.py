@@ -235,6 +235,7 @@ def build_tfidf_index(spark: SparkSession, data_dir: str, out_root: str | None =
     ``term_thresholds``.  Returns the postings table as written.
     """
     run = tables.new_run(out_root or index_root(spark, data_dir))
+    inputs = index_inputs(spark, data_dir)
     idx = _index(spark, data_dir)
     perm = tfidf.idf_permutation(idx.idf)
     tables.write_table(perm.join(idx.idf.select("corpus", "term", "df"), ["corpus", "term"])
@@ -249,10 +250,16 @@ def build_tfidf_index(spark: SparkSession, data_dir: str, out_root: str | None =
     ordered = tfidf.ordered_postings(written.select("corpus", "doc_key", "term", "weight"),
                                      idf, tfidf.term_max(written))
     tables.write_table(tfidf.term_thresholds(ordered), f"{run}/term_thresholds")
+    tables.note_inputs(spark, run, inputs)
     tables.commit_run(spark, run)
     return spark.read.parquet(f"{run}/postings")
 
 
+def index_inputs(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The files that an index is built from; one that differs makes the index stale."""
+    return tables.input_files(spark, table_path(data_dir, "corpus_docs"))
+
+
 def index_root(spark: SparkSession, data_dir: str) -> str:
     """Where the index built from ``data_dir`` keeps its runs (one folder per input)."""
     return tables.job_root(spark, "tfidf_index", tables.source_key(data_dir))

@@ -12,7 +12,8 @@ RUN_TIMES_SCHEMA = "dataset string, solver string, n_threads int, seconds double
 LEXICON_SCHEMA = "lang string, term string, base string, kind string"
 
 # A valid edge line: two fields of decimal digits separated by blanks or tabs.
-EDGE_LINE_PATTERN = "^[0-9]+[ \\t]+[0-9]+$"
+# ``$`` would also match before a line break at the end.
+EDGE_LINE_PATTERN = "^[0-9]+[ \\t]+[0-9]+\\z"
 
 
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
@@ -24,15 +25,14 @@ def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_edge_text(spark: SparkSession, path: str, graph: str) -> DataFrame:
-    """Edge-list text files as (line_no, graph, line) rows.
+    """Edge-list text files as (line_no, graph, line) rows; lines end only at line feeds.
 
-    ``line_no`` orders lines by file and position within the file; it is
-    unique but not dense across files.
+    ``line_no`` is unique and rises within a piece of a file that one task reads; it
+    says nothing about the order of files or of their pieces.
     """
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
-    return lines.select(F.monotonically_increasing_id().alias("line_no"),
-                        F.lit(graph).alias("graph"), "line")
+    return (spark.read.option("lineSep", "\n").text(path)
+            .select(F.monotonically_increasing_id().alias("line_no"),
+                    F.lit(graph).alias("graph"), F.col("value").alias("line")))
 
 
 def read_graph_info(spark: SparkSession, path: str) -> DataFrame:
@@ -61,7 +61,7 @@ def classify_edge_lines(lines: DataFrame) -> DataFrame:
     skipped; otherwise it must be two digit-only fields separated by blanks or
     tabs, each fitting a signed 64-bit integer.
     """
-    text = F.regexp_replace("line", "^[ \\t]+|[ \\t]+$", "")
+    text = F.regexp_replace("line", "^[ \\t]+|[ \\t]+\\z", "")
     fields = F.split(text, "[ \\t]+")
     src = F.try_element_at(fields, F.lit(1)).try_cast("long")
     dst = F.try_element_at(fields, F.lit(2)).try_cast("long")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,34 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None where there is none."""
+    fs, hpath, jvm = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def input_files(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """Size and modification time of every data file of a table, by path.
+
+    ``pattern`` may name single files, folders of part files, or both.
+    """
+    fs, hpath, _ = _fs(spark, pattern)
+    found = {}
+    for top in fs.globStatus(hpath) or []:
+        files = fs.listFiles(top.getPath(), True)
+        while files.hasNext():
+            status = files.next()
+            if not status.getPath().getName().startswith(("_", ".")):
+                found[str(status.getPath())] = f"{status.getLen()}:{status.getModificationTime()}"
+    return found
+
+
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """Newest committed run folder below ``root``, or None."""
     fs, hpath, jvm = _fs(spark, root)
@@ -77,6 +106,18 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     return f"{root}/{max(runs)}" if runs else None
 
 
+def run_for_inputs(spark: SparkSession, root: str, inputs: dict[str, str]) -> str | None:
+    """The newest committed run below ``root`` if it was made from exactly these inputs."""
+    run = latest_run(spark, root)
+    noted = read_text(spark, f"{run}/inputs.json") if run else None
+    return run if noted and json.loads(noted) == inputs else None
+
+
+def note_inputs(spark: SparkSession, run: str, inputs: dict[str, str]) -> None:
+    """Record what a run is made from; see ``input_files``."""
+    write_text(spark, f"{run}/inputs.json", json.dumps(inputs))
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("errorifexists")
     if partition_by:

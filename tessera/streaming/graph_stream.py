@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.edges import EDGE_SCHEMA
-from tessera.sources.tables import job_root, source_key
-from tessera.streaming.state import BatchLog, run_to_end, table_stream
+from tessera.streaming.state import BatchLog, run_to_end, stream_root, table_stream
 
 EDGE_STATE = "graph string, node_a long, node_b long, first_added_at timestamp"
 NEW_EDGES = "graph string, node_a long, node_b long"
@@ -97,7 +96,7 @@ def current_triangles(log: BatchLog) -> DataFrame:
 
 
 def _root(spark: SparkSession, job: str, data_dir: str) -> str:
-    return job_root(spark, job, source_key(data_dir))
+    return stream_root(spark, job, data_dir, "graph_edges")
 
 
 def streaming_edge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions.ranking import top_k
 from tessera.operators import retrieval as rt
-from tessera.plans.common import documents, vectors
+from tessera.plans.common import documents, table_path, vectors
 from tessera.plans.retrieval_jobs import query_weights
 from tessera.plans.text_jobs import corpus_index
 from tessera.sources import tables
 from tessera.sources.corpus import QUERY_SCHEMA
 from tessera.sources.tables import job_root, source_key
-from tessera.streaming.state import BatchLog, run_to_end, table_stream
+from tessera.streaming.state import BatchLog, run_to_end, stream_root, table_stream
 
 ANSWER_SCHEMA = "query_key string, rank int, doc_key string, full double"
 
@@ -42,8 +42,9 @@ def answer_batch(log: BatchLog, batch: DataFrame, batch_id: int, corpus_dir: str
 
 
 def prepare_corpus(spark: SparkSession, data_dir: str, root: str) -> str:
-    """Write the fixed corpus side once (a committed run is reused)."""
-    done = tables.latest_run(spark, root)
+    """Write the fixed corpus side once; a run made from the same files is reused."""
+    inputs = corpus_inputs(spark, data_dir)
+    done = tables.run_for_inputs(spark, root, inputs)
     if done:
         return done
     run = tables.new_run(root)
@@ -52,16 +53,25 @@ def prepare_corpus(spark: SparkSession, data_dir: str, root: str) -> str:
     tables.write_table(idx.idf, f"{run}/idf")
     tables.write_table(idx.weights, f"{run}/weights")
     tables.write_table(vectors(spark, data_dir), f"{run}/vectors")
+    tables.note_inputs(spark, run, inputs)
     tables.commit_run(spark, run)
     return run
 
 
+def corpus_inputs(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The files that answers depend on, besides the queries."""
+    return (tables.input_files(spark, table_path(data_dir, "corpus_docs"))
+            | tables.input_files(spark, table_path(data_dir, "dense_vectors")))
+
+
 def streaming_query_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Answer every query of the ``query_set`` stream with its top-k documents."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    root = job_root(spark, f"streaming_query_topk/k={k}", source_key(data_dir))
-    corpus_dir = prepare_corpus(spark, data_dir, f"{root}/corpus")
+    corpus_dir = prepare_corpus(spark, data_dir,
+                                job_root(spark, "streaming_query_corpus", source_key(data_dir)))
+    root = stream_root(spark, f"streaming_query_topk/k={k}", data_dir, "query_set",
+                       fixed=corpus_inputs(spark, data_dir))
     log = BatchLog(spark, f"{root}/state")
     stream = table_stream(spark, data_dir, "query_set", QUERY_SCHEMA)
     run_to_end(stream, lambda df, bid: answer_batch(log, df, bid, corpus_dir, k),

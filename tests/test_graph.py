@@ -13,6 +13,7 @@ JOBS = [
     (jobs.triangle_count, sql.TRIANGLE_COUNT),
     (jobs.triangle_count_edge_rows, sql.TRIANGLE_COUNT_EDGE_ROWS),
     (jobs.triangle_check, sql.TRIANGLE_CHECK),
+    (jobs.clustering_coefficients, sql.CLUSTERING_COEFFICIENTS),
     (jobs.graph_density, sql.GRAPH_DENSITY),
     (jobs.graph_stats, sql.GRAPH_STATS),
     (jobs.speedup_report, sql.SPEEDUP_REPORT),
@@ -26,7 +27,7 @@ def test_graph_jobs_match_sql(spark, small_dir, job, query):
     assert_same(job(spark, small_dir), small_dir, query)
 
 
-@pytest.mark.parametrize("job,query", JOBS[:9], ids=[j.__name__ for j, _ in JOBS[:9]])
+@pytest.mark.parametrize("job,query", JOBS[:10], ids=[j.__name__ for j, _ in JOBS[:10]])
 def test_graph_jobs_on_odd_rows(spark, odd_dir, job, query):
     assert_same(job(spark, odd_dir), odd_dir, query)
 
@@ -82,3 +83,27 @@ def test_edge_line_parsing(spark):
     assert edges == {1: (0, 1), 3: (1, 2), 9: (7, 8)}
     rejected = sorted(r["line_no"] for r in edge_src.rejected_lines(lines).collect())
     assert rejected == [2, 6, 7, 8]
+
+
+def test_line_breaks_inside_edge_lines_are_rejected(spark):
+    lines = spark.createDataFrame([(1, "t", "1 2\r"), (2, "t", "3 4\n"), (3, "t", "5 6 \n"), (4, "t", "7 8 ")],
+                                  "line_no long, graph string, line string")
+    assert [r["line_no"] for r in edge_src.parsed_edges(lines).collect()] == [4]
+
+
+def test_triangle_job_without_any_edge(spark, tmp_path):
+    lines = spark.createDataFrame([(1, "t", "# only a comment")], "line_no long, graph string, line string")
+    lines.write.parquet(f"{tmp_path}/edge_lines.parquet")
+    spark.createDataFrame([("t", 3, 3, 1)], edge_src.GRAPH_INFO_SCHEMA).write.parquet(f"{tmp_path}/graph_info.parquet")
+    row, = jobs.triangle_job(spark, str(tmp_path)).collect()
+    assert (row["valid_lines"], row["triangles"], row["correct"]) == (0, 0, False)
+
+
+def test_edge_text_and_info_files(spark, tmp_path):
+    (tmp_path / "edges.txt").write_bytes(b"# made up\n0 1\n1 2\r\n1 2\n0 2\n")
+    (tmp_path / "info.json").write_text('{"nodes": 3,\n "edges": 3, "triangles": 1}')
+    lines = edge_src.read_edge_text(spark, f"{tmp_path}/edges.txt", "t")
+    assert lines.count() == 5 and edge_src.rejected_lines(lines).count() == 1
+    assert _count(g.triangle_count(g.simple_edges(edge_src.parsed_edges(lines)))) == {"t": 1}
+    info, = edge_src.read_graph_info_json(spark, f"{tmp_path}/info.json", "t").collect()
+    assert tuple(info) == ("t", 3, 3, 1)

@@ -1,3 +1,4 @@
+import datetime
 import itertools
 import math
 
@@ -11,6 +12,7 @@ from tessera.plans import simjoin_jobs as jobs
 from tessera.plans import simjoin_sql as sql
 from tessera.plans.common import documents
 from tessera.plans.text_jobs import corpus_index
+from tessera.sources.corpus import CORPUS_SCHEMA
 
 JOBS = [
     (jobs.sparse_dot, sql.SPARSE_DOT),
@@ -137,3 +139,25 @@ def test_projected_pairs_close_to_exact(spark, index):
         assert close / len(approx) >= 0.95
     assert math.isclose(len(_set(sj.projected_pairs(vecs, 0.5, 1))),
                         len(_set(sj.projected_pairs(vecs, 0.5, 4))))
+
+
+def test_projection_of_a_single_document(spark):
+    weights = spark.createDataFrame([("one", "a", "x", 1.0), ("two", "b", "x", 1.0), ("two", "c", "x", 1.0)],
+                                    "corpus string, doc_key string, term string, weight double")
+    dims = sj.jl_dim(spark.createDataFrame([("one", 1), ("two", 2)], "corpus string, n long"), 0.5)
+    vecs = sj.random_projection(weights, dims)
+    assert {r["doc_key"]: len(r["vec"]) > 0 for r in vecs.collect()} == {"a": False, "b": True, "c": True}
+    assert set(_set(sj.projected_pairs(vecs, 0.5, 1))) == {("two", "b", "c")}
+
+
+def test_similarity_job_notices_a_changed_corpus(spark, tmp_path):
+    def write(name, texts):
+        rows = [("c", k, "", t, "en", datetime.datetime(2020, 1, 1)) for k, t in texts]
+        spark.createDataFrame(rows, CORPUS_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/corpus_docs.parquet", mode=name)
+
+    write("append", [("a", "amber river stone"), ("b", "amber river stone"), ("d", "quiet maple")])
+    assert jobs.pairwise_similarity_job(spark, str(tmp_path)).count() == 1
+    write("append", [("e", "amber river stone")])
+    assert jobs.pairwise_similarity_job(spark, str(tmp_path)).count() == 3
+    write("overwrite", [("a", "amber river stone"), ("b", "violet ocean"), ("d", "quiet maple")])
+    assert jobs.pairwise_similarity_job(spark, str(tmp_path)).count() == 0

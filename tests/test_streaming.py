@@ -7,6 +7,7 @@ import pytest
 from oracle import assert_same
 
 from tessera.plans import graph_sql, retrieval_sql, simjoin_sql, text_sql
+from tessera.sources.edges import EDGE_SCHEMA
 from tessera.streaming import corpus_stream, graph_stream, query_stream
 
 STREAMS = [
@@ -75,3 +76,37 @@ def test_query_answers_once_over_batches(spark, small_dir, work_dir):
     _split(small_dir, "query_set", 3, work_dir)
     assert_same(query_stream.streaming_query_topk(spark, work_dir), small_dir,
                 retrieval_sql.STREAMING_QUERY_TOPK)
+
+
+def _as_folders(src_dir, dest):
+    """Every table as a folder of part files, the usual layout of a table that Spark wrote."""
+    for name in os.listdir(src_dir):
+        data, folder = pq.read_table(os.path.join(src_dir, name)), os.path.join(dest, name)
+        os.mkdir(folder)
+        half = data.num_rows // 2
+        pq.write_table(data.slice(0, half), os.path.join(folder, "part-00000.parquet"))
+        pq.write_table(data.slice(half), os.path.join(folder, "part-00001.parquet"))
+
+
+@pytest.mark.parametrize("job,query", STREAMS, ids=IDS)
+def test_streams_read_folders_of_part_files(spark, small_dir, work_dir, job, query):
+    _as_folders(small_dir, work_dir)
+    assert_same(job(spark, work_dir), small_dir, query)
+
+
+def test_a_replaced_file_starts_anew(spark, work_dir):
+    def write(name, edges):
+        rows = [("g", a, b, None) for a, b in edges]
+        data = spark.createDataFrame(rows, EDGE_SCHEMA).toArrow()
+        pq.write_table(data, os.path.join(work_dir, f"graph_edges-{name}.parquet"))
+
+    def found():
+        return ({(r["node_a"], r["node_b"]) for r in graph_stream.streaming_edge_upsert(spark, work_dir).collect()},
+                [r["triangles"] for r in graph_stream.streaming_triangle_count(spark, work_dir).collect()])
+
+    write("1", [(1, 2), (2, 3)])
+    assert found() == ({(1, 2), (2, 3)}, [0])
+    write("2", [(3, 1)])
+    assert found() == ({(1, 2), (2, 3), (1, 3)}, [1])
+    write("1", [(1, 2), (2, 4), (4, 5)])
+    assert found() == ({(1, 2), (2, 4), (4, 5), (1, 3)}, [0])
