@@ -10,12 +10,13 @@ The model grows with the corpus, so no task holds all of it.  Texts are encoded
 batches.  Each batch sends the hashes of its distinct n-grams to be counted over
 all batches, gets the totals back, and builds the part of the automaton that its
 own texts can reach.  A frequent n-gram is sent once per batch, however often it
-occurs.  Words and n-grams are identified by 64-bit hashes.
+occurs.  Words are identified by 64-bit hashes, longer n-grams by 56 bits.
 """
 
 from __future__ import annotations
 
 import math
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ BUCKET_TOKENS = 1 << 20
 CONTEXT_WORDS = 4
 _END = b"\n"  # can't be a word
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_NGRAM_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
 
 
 def pack_ints(values: np.ndarray) -> bytes:
@@ -109,7 +111,8 @@ class Ngrams:
             if n > 1:
                 key = np.concatenate([key[:1], (key[:-1] ^ (key[:-1] >> np.uint64(31))) * _MIX + words[1:]])
             usable = np.flatnonzero(self.at >= n - 1)
-            keys, first, inverse = np.unique(key[usable], return_index=True, return_inverse=True)
+            keys, first, inverse = np.unique(
+                key[usable] if n == 1 else key[usable] & _NGRAM_BITS, return_index=True, return_inverse=True)
             index = np.full(len(ids), -1)
             index[usable] = inverse
             self.keys.append(keys)
@@ -198,7 +201,7 @@ class BackoffAutomaton:
             costs.append(np.log10(here[has_arc]))
             targets.append(after[has_arc])
             probability, state_after = here, after
-        self.cost, self.target = np.concatenate(costs).tolist(), np.concatenate(targets).tolist()
+        self.cost, self.target = array("d", np.concatenate(costs)), array("q", np.concatenate(targets))
         self.arcs = dict(zip(np.concatenate(arcs).tolist(), range(len(self.cost))))
 
     def score(self, words: list[int], skip: int = 0) -> float:
@@ -230,6 +233,7 @@ def _score(order: int, train_tokens: int, train_types: int, weight: float, id_ty
             automaton = BackoffAutomaton(grams, totals, ids, int(ids.max()) + 1, train_tokens, train_types, weight)
             seen = totals[0][grams.index[0]]
             base = np.log10((seen + 1) / (train_tokens + train_types + 1))
+            del grams, parts, totals  # the automaton is large enough
             start = 0
             for doc in row["docs"]:
                 end, own = start + doc["length"], start + doc["skip"]
