@@ -11,9 +11,11 @@ from __future__ import annotations
 import base64
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,9 @@ END_ID = 0
 GROUP_PIECES = 20_000
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Longer white-space runs are encoded apart: the pattern would go back over them step by step
+#: and run out of stack.
+LONG_BLANK = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -34,6 +39,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def split_long_blanks(text: str) -> list[str]:
+    """The text cut around white-space runs over ``LONG_BLANK``, only where tokens end anyway.
+
+    Before another character, the last one of a run belongs to what follows.
+    """
+    if len(text) <= LONG_BLANK:
+        return [text]
+    parts, at = [], 0
+    for run in regex.finditer(rf"\p{{White_Space}}{{{LONG_BLANK},}}+", text):
+        end = run.end() - (run.end() < len(text))
+        parts += [text[at:run.start()], text[run.start():end]]
+        at = end
+    return [*parts, text[at:]]
+
+
 def tokenize(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", capacity: int = CAPACITY,
              keep: list[str] | None = None) -> DataFrame:
     """One row per piece of each text: ``piece``, ``start``, ``length`` and ``ids``.
@@ -46,9 +66,15 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", c
     def compute():
         import tiktoken
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+        def ids_of(text: str) -> Iterator[int]:
+            # Long runs are every second part.
+            for i, part in enumerate(split_long_blanks(text)):
+                yield from (blanks if i % 2 else encoding).encode_ordinary(part)
 
         def value_of(text: bytes) -> tuple:
-            ids = np.array([*encoding.encode_ordinary(text.decode("utf-8", "replace")), END_ID], "<u4")
+            ids = np.array([*ids_of(text.decode("utf-8", "replace")), END_ID], "<u4")
             cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             return ([{"piece": i, "start": a, "length": b - a, "ids": ids[a:b].tobytes()}
                      for i, (a, b) in enumerate(zip(cuts, cuts[1:]))],)

@@ -6,7 +6,7 @@ import numpy as np
 from corpora import documents, odd_documents, prose
 from tokenizers import Tokenizer
 
-from tessera.llm.packing import pack_documents, place, read_ranks
+from tessera.llm.packing import LONG_BLANK, pack_documents, place, read_ranks, tokenize
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
@@ -49,3 +49,12 @@ def test_piece_goes_where_squares_stay_smallest():
     sequence, offset = place(np.array([6, 6, 7, 3]), 10)
     assert offset.tolist() == [0, 0, 0, 6] and sequence[3] in sequence[:2]
     assert place(np.array([], np.int64))[0].size == 0
+
+
+def test_very_long_white_space_has_the_same_tokens(spark):
+    texts = ["a" + " " * 1_200_000 + "b  c", "\n" * 1_200_000, "\u2003" * (LONG_BLANK + 5) + " ,", " " * LONG_BLANK + "x"]
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    pieces = tokenize(documents(spark, texts), RANKS, keep=["doc_id", "text"]).orderBy("doc_id", "piece").collect()
+    for text in texts:
+        ids = np.frombuffer(b"".join(p["ids"] for p in pieces if p["text"] == text), "<u4")
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
