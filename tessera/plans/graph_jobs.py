@@ -85,6 +85,36 @@ def ingest_edge_file(spark: SparkSession, data_dir: str, out_root: str | None =
     return spark.read.parquet(f"{run}/edges").select("graph", "line_no", "src", "dst")
 
 
+def graph_folder_job(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Count and check the triangles of every graph folder ``<folder>/graph=<name>/``.
+
+    A folder holds an edge text file, a JSON file with the declared numbers, or both; what
+    the missing one would tell is null.  Rejected lines are written with their graph, the
+    report as JSON.
+    """
+    run = tables.new_run(out_root or tables.job_root(spark, "graph_folders"))
+    tagged = edge_src.classify_edge_lines(edge_src.read_edge_folders(spark, folder))
+    tables.write_table(tagged, f"{run}/lines", partition_by=["status"])
+    lines = spark.read.schema(tagged.schema).parquet(f"{run}/lines")
+    tables.write_table(lines.where("status = 'reject'").select("graph", "line_no", "line"), f"{run}/rejected")
+    counts = lines.groupBy("graph").agg(F.count_if(F.col("status") == "edge").alias("valid_lines"),
+                                        F.count_if(F.col("status") == "reject").alias("rejected_lines"))
+    edges = lines.where("status = 'edge'").select("graph", "src", "dst")
+    found = g.triangle_count(g.simple_edges(edges), counts.select("graph")).withColumnRenamed("triangles", "found")
+    report = (edge_src.read_info_folders(spark, folder).join(counts.join(found, "graph"), "graph", "full")
+              .select("graph", "nodes", "edges", g.density("nodes", "edges").alias("density"), "valid_lines",
+                      "rejected_lines", F.col("found").alias("triangles"),
+                      (F.col("found") == F.col("triangles")).alias("correct")))
+    report.write.json(f"{run}/report")
+    tables.commit_run(spark, run)
+    return spark.read.schema(report.schema).json(f"{run}/report")
+
+
+def truss_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest truss that each edge belongs to."""
+    return g.truss_decomposition(g.simple_edges(graph_edges(spark, data_dir)))
+
+
 def triangle_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Whole triangle job on uploaded edge files.
 

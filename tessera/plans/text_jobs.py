@@ -59,6 +59,22 @@ def ingest_queries(spark: SparkSession, data_dir: str, out_root: str | None = No
     return spark.read.parquet(f"{run}/queries")
 
 
+def collection_files_job(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Load a whole collection from JSON Lines files and write its document and query tables.
+
+    Reads ``<folder>/corpus/corpus=<name>/`` and ``<folder>/queries/corpus=<name>/``.  Of lines
+    with the same id the last one counts.  Rejected lines are written with file and reason.
+    """
+    run = tables.new_run(out_root or tables.job_root(spark, "collection_files"))
+    for kind, name in (("doc", "corpus"), ("query", "queries")):
+        lines = corpus_src.read_item_files(spark, f"{folder}/{name}", kind)
+        tables.write_table(lines.where(F.col("reason").isNotNull()).select("corpus", "file", "reason", "line"),
+                           f"{run}/rejected/item_kind={kind}")
+        tables.write_table(corpus_src.last_items(lines), f"{run}/{name}")
+    tables.commit_run(spark, run)
+    return spark.read.parquet(f"{run}/corpus", f"{run}/queries")
+
+
 def ingest_dense_vectors(spark: SparkSession, data_dir: str,
                          out_root: str | None = None) -> DataFrame:
     """Load encoder vectors, quarantine invalid ones and write one vector per item."""

@@ -48,6 +48,36 @@ def read_corpus_jsonl(spark: SparkSession, path: str, corpus: str,
                       stamp.alias("loaded_at"))
 
 
+def read_item_files(spark: SparkSession, root: str, item_kind: str) -> DataFrame:
+    """Lines of the JSON Lines files ``<root>/corpus=<name>/*.json``, judged and taken apart.
+
+    ``reason`` tells why a line can't be used: it isn't a JSON object or lacks ``_id``
+    or ``text``; a document's ``_id`` must not be blank either.  ``place`` orders the
+    lines of a corpus by file name and position.
+    """
+    lines = (spark.read.option("lineSep", "\n").schema("value string, corpus string").text(root)
+             .select("corpus", F.col("value").alias("line"), F.col("_metadata.file_name").alias("file"),
+                     F.struct("_metadata.file_name", "_metadata.file_block_start",
+                              F.monotonically_increasing_id().alias("line")).alias("place")))
+    item = F.from_json("line", JSONL_SCHEMA + ", _corrupt string", {"columnNameOfCorruptRecord": "_corrupt"})
+    bad_key = is_blank("item_key") if item_kind == "doc" else F.lit(False)
+    reason = (F.when(~F.col("line").rlike(r"^\s*\{") | F.col("item._corrupt").isNotNull(), "not a JSON object")
+              .when(F.col("item_key").isNull(), "no _id")
+              .when(bad_key, "blank _id")
+              .when(F.col("body").isNull(), "no text"))
+    return (lines.withColumn("item", item)
+            .select("corpus", F.lit(item_kind).alias("item_kind"), F.col("item._id").alias("item_key"), "item.title",
+                    F.col("item.text").alias("body"), "line", "file", "place", "item")
+            .withColumn("reason", reason).drop("item"))
+
+
+def last_items(lines: DataFrame) -> DataFrame:
+    """The last usable line of every item in ``read_item_files`` rows."""
+    return (lines.where(F.col("reason").isNull()).groupBy("corpus", "item_kind", "item_key")
+            .agg(F.max_by(F.struct("title", "body"), "place").alias("v"))
+            .select("corpus", "item_kind", "item_key", "v.title", "v.body"))
+
+
 def read_queries(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(QUERY_SCHEMA).parquet(path)
 

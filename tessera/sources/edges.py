@@ -35,6 +35,19 @@ def read_edge_text(spark: SparkSession, path: str, graph: str) -> DataFrame:
                     F.lit(graph).alias("graph"), F.col("value").alias("line")))
 
 
+def read_edge_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the edge text files ``<root>/graph=<name>/*.txt``, as ``read_edge_text`` gives them."""
+    files = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.txt")
+    return (files.schema("value string, graph string").text(root)
+            .select(F.monotonically_increasing_id().alias("line_no"), "graph", F.col("value").alias("line")))
+
+
+def read_info_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The declared sizes in ``<root>/graph=<name>/*.json``, one row per graph with such a file."""
+    files = spark.read.option("multiLine", True).option("pathGlobFilter", "*.json")
+    return files.schema(GRAPH_INFO_SCHEMA).json(root).select("graph", "nodes", "edges", "triangles")
+
+
 def read_graph_info(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(GRAPH_INFO_SCHEMA).parquet(path)
 

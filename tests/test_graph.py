@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from oracle import assert_same
 
@@ -107,3 +109,43 @@ def test_edge_text_and_info_files(spark, tmp_path):
     assert _count(g.triangle_count(g.simple_edges(edge_src.parsed_edges(lines)))) == {"t": 1}
     info, = edge_src.read_graph_info_json(spark, f"{tmp_path}/info.json", "t").collect()
     assert tuple(info) == ("t", 3, 3, 1)
+
+
+def _truss(edges: set) -> dict:
+    """Truss of every edge by taking weak edges away, for one k after another."""
+    left, found, k = set(edges), {}, 2
+    while left:
+        near = lambda x: {b if a == x else a for a, b in left if x in (a, b)}
+        weak = {e for e in left if len(near(e[0]) & near(e[1])) < k - 1}
+        found |= dict.fromkeys(weak, k)
+        left -= weak
+        k += not weak
+    return found
+
+
+def test_truss_matches_peeling(spark):
+    rng = random.Random(5)
+    rows = [("random", *rng.sample(range(24), 2)) for _ in range(110)]
+    rows += [("clique", a, b) for a in range(6) for b in range(6)] + [("bow", 0, 1), ("bow", 1, 2), ("bow", 0, 2)]
+    rows += [("bow", 1, 3), ("bow", 2, 3), ("bow", 3, 9)]
+    edges = spark.createDataFrame(rows, "graph string, src long, dst long")
+    found = {tuple(r)[:3]: r["truss"] for r in g.truss_decomposition(g.simple_edges(edges)).collect()}
+    want = {(name, *e): k for name in ("random", "clique", "bow")
+            for e, k in _truss({(min(r[1:]), max(r[1:])) for r in rows if r[0] == name and r[1] != r[2]}).items()}
+    assert found == want
+    assert {k for e, k in found.items() if e[0] == "clique"} == {6}
+    assert g.truss_decomposition(g.simple_edges(edges.limit(0))).count() == 0
+
+
+def test_graph_folders_with_missing_files(spark, tmp_path):
+    for name, edges, info in (("007", b"0 1\n1 2\r\n1 2\n0 2\n# made up\n", '{"nodes": 3, "edges": 3, "triangles": 1}'),
+                              ("b", b"1 1\n", None), ("c", None, '{"nodes": 1, "edges": 0}')):
+        folder = tmp_path / "in" / f"graph={name}"
+        folder.mkdir(parents=True)
+        if edges:
+            (folder / "edges.txt").write_bytes(edges)
+        if info:
+            (folder / "info.json").write_text(info)
+    report = jobs.graph_folder_job(spark, f"{tmp_path}/in", f"{tmp_path}/out").orderBy("graph").collect()
+    assert [tuple(r) for r in report] == [("007", 3, 3, 1.0, 3, 1, 1, True), ("b", None, None, None, 1, 0, 0, None),
+                                          ("c", 1, 0, None, None, None, None, None)]
