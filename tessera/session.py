@@ -24,23 +24,22 @@ RECOMMENDED_CONF = {
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tessera",
-                  driver_memory: str = "8g") -> SparkSession:
+                  driver_memory: str = "8g", checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for tests and timing runs.
 
-    The checkpoint folder is taken from ``spark.checkpoint.dir`` when the
-    environment sets it; only when it is unset is a fresh private folder used.
+    ``checkpoint_dir`` becomes its ``spark.checkpoint.dir``; by default the environment's
+    setting holds, and only where there is none a fresh private folder is used.
     """
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", driver_memory))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tessera-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", folder)
     ensure_checkpoint_dir(spark)
     return spark
 
@@ -56,9 +55,9 @@ def shared_dir(spark: SparkSession) -> str:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder and spark.sparkContext.master.startswith("local"):
         # One machine runs every task of a local session, so its own disk is
-        # shared by all of them.
-        folder = tempfile.mkdtemp(prefix="tessera-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        # shared by all of them.  The setting itself can't change in a running session.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-ckpt-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder")
     return folder.rstrip("/")
