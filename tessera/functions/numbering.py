@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.ranking import with_group_facts
 from tessera.session import ensure_checkpoint_dir
 
 _ID_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -47,7 +48,7 @@ def dense_index(df: DataFrame, order: list[Column | str], group: list[str] | Non
                .withColumn("_g", F.col("_off") + local))
     if group:
         starts = indexed.groupBy(*group).agg(F.min("_g").alias("_start"))
-        indexed = indexed.join(starts, group)
+        indexed = with_group_facts(indexed, starts, group, "_g").select(*indexed.columns, "_start")
         value = F.col("_g") - F.col("_start")
     else:
         value = F.col("_g")

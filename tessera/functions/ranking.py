@@ -74,6 +74,15 @@ def probe_ranks(rows: DataFrame, probes: DataFrame, group: str, key: str, score:
             .select(group, key, (F.col("_before") + 1).cast("int").alias(rank)))
 
 
+def with_group_facts(rows: DataFrame, facts: DataFrame, on: list[str], key: str) -> DataFrame:
+    """``rows`` with the columns of ``facts``, which has one row per group of ``on``.
+
+    Groups may be few and one may hold most rows, so a shuffle must not be keyed by them
+    alone: rows are split further by a hash of ``key``.
+    """
+    return blocked_pairs(facts, rows, on, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def blocked_pairs(left: DataFrame, right: DataFrame, on: list[str], blocks: int,
                   right_key: str) -> DataFrame:
     """Every pair of a left row and a right row agreeing on ``on``.

@@ -23,9 +23,10 @@ Methods
                        Johnson-Lindenstrauss space, scored block pair by block
                        pair with a vectorised matrix product.
 
-Skew: a term kept by many documents (or a group of copies) makes one join
-key large; adaptive execution splits skewed join partitions, and the partial
-dot is aggregated map-side before the pair shuffle.
+Skew: a term kept by many documents (or a group of copies) makes a number of
+pairs that grows with their square.  Documents of such a term are split into
+parts, and each pair of parts is a join key of its own, so the pairs spread over
+many tasks; the partial dot is aggregated map-side before the pair shuffle.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.ranking import with_group_facts
 from tessera.operators.tfidf import check_threshold, ordered_postings, term_max
 from tessera.session import ensure_checkpoint_dir
 
@@ -52,15 +54,38 @@ SLACK = 1e-9
 
 PAIR_KEYS = ["corpus", "doc_a", "doc_b"]
 
+# Documents of a term that one join key compares with as many others, about.
+PART_DOCS = 1000
+
+
+def _sides(postings: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a self-join on the term, their columns starting with ``a_`` and ``b_``.
+
+    Joined on ``SIDE_KEYS``, every two documents of a term meet exactly once in each order.
+    Only terms with over ``PART_DOCS`` documents are split.
+    """
+    frequent = (postings.groupBy("corpus", "term").agg(F.count("*").alias("_n")).where(F.col("_n") > PART_DOCS)
+                .select("corpus", "term", F.ceil(F.col("_n") / PART_DOCS).alias("_parts")))
+    split = (postings.join(frequent, ["corpus", "term"], "left")
+             .withColumn("_parts", F.coalesce("_parts", F.lit(1)).cast("long")))
+    own = F.pmod(F.xxhash64("doc_key"), F.col("_parts"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))
+
+    def side(name: str, first, second) -> DataFrame:
+        return split.select("corpus", "term", first.alias("_i"), second.alias("_j"), F.col("doc_key").alias(f"doc_{name}"),
+                            *[F.col(c).alias(f"{name}_{c}") for c in columns])
+
+    return side("a", own, other), side("b", other, own)
+
+
+SIDE_KEYS = ["corpus", "term", "_i", "_j"]
+
 
 def sparse_dot(weights: DataFrame) -> DataFrame:
     """``(corpus, doc_a, doc_b, dot, shared)`` for every pair sharing a term."""
-    a = weights.select("corpus", "term", F.col("doc_key").alias("doc_a"), F.col("weight").alias("wa"))
-    b = weights.select("corpus", "term", F.col("doc_key").alias("doc_b"), F.col("weight").alias("wb"))
-    joined = a.join(b, (a["corpus"] == b["corpus"]) & (a["term"] == b["term"])
-                    & (F.col("doc_a") < F.col("doc_b")))
-    return (joined.groupBy(a["corpus"], "doc_a", "doc_b")
-            .agg(F.sum(F.col("wa") * F.col("wb")).alias("dot"),
+    a, b = _sides(weights, ["weight"])
+    return (a.join(b, SIDE_KEYS).where(F.col("doc_a") < F.col("doc_b")).groupBy(*PAIR_KEYS)
+            .agg(F.sum(F.col("a_weight") * F.col("b_weight")).alias("dot"),
                  F.count("*").alias("shared")))
 
 
@@ -93,19 +118,13 @@ def _prefix_candidates(weights: DataFrame, order: DataFrame, t: float,
     if lengths is not None:
         kept = kept.join(lengths.select("corpus", "doc_key", F.col("n").alias("_n")),
                          ["corpus", "doc_key"])
-    cols = ["corpus", "term", "pos", "weight"] + (["_n"] if lengths is not None else [])
-    a = kept.select(*cols, F.col("doc_key").alias("doc_a"))
-    b = kept.select(*cols, F.col("doc_key").alias("doc_b"))
-    a = a.select([F.col(c).alias(f"a_{c}") if c not in ("doc_a",) else F.col(c) for c in a.columns])
-    b = b.select([F.col(c).alias(f"b_{c}") if c not in ("doc_b",) else F.col(c) for c in b.columns])
-    cond = ((F.col("a_corpus") == F.col("b_corpus")) & (F.col("a_term") == F.col("b_term"))
-            & (F.col("doc_a") < F.col("doc_b")))
+    a, b = _sides(kept, ["pos", "weight"] + (["_n"] if lengths is not None else []))
+    cond = F.col("doc_a") < F.col("doc_b")
     if lengths is not None:
         cond = cond & (F.greatest("a__n", "b__n") <= F.lit(float(k_ratio)) * F.least("a__n", "b__n"))
-    cand = (a.join(b, cond)
-            .groupBy(F.col("a_corpus").alias("corpus"), "doc_a", "doc_b")
+    cand = (a.join(b, SIDE_KEYS).where(cond).groupBy(*PAIR_KEYS)
             .agg(F.sum(F.col("a_weight") * F.col("b_weight")).alias("partial"),
-                 F.max(F.struct(F.col("a_pos").alias("pos"), F.col("a_term").alias("term")))
+                 F.max(F.struct(F.col("a_pos").alias("pos"), "term"))
                  .alias("last_shared")))
     ca = cuts.select("corpus", F.col("doc_key").alias("doc_a"), F.col("cut").alias("cut_a"),
                      F.col("pb").alias("pb_a"))
@@ -209,7 +228,7 @@ def projection_entries(vocabulary: DataFrame, dims: DataFrame, seed: int, per_te
     expectation.
     """
     scale = 1.0 / math.sqrt(per_term)
-    v = vocabulary.join(dims.select("corpus", "dim"), "corpus")
+    v = with_group_facts(vocabulary, dims.select("corpus", "dim"), ["corpus"], "term")
     v = v.select("corpus", "term", "dim", F.explode(F.sequence(F.lit(0), F.lit(per_term - 1))).alias("i"))
     h = F.xxhash64("term", "i", F.lit(seed))
     sign = F.when(F.xxhash64("term", "i", F.lit(seed + 1)) % 2 == 0, F.lit(scale)).otherwise(-scale)
@@ -237,12 +256,12 @@ def random_projection(weights: DataFrame, dims: DataFrame, seed: int = 0,
     sums = (weights.join(entries, ["corpus", "term"])
             .groupBy("corpus", "doc_key", "comp")
             .agg(F.sum(F.col("weight") * F.col("value")).alias("v")))
-    packed = (sums.groupBy("corpus", "doc_key")
-              .agg(F.collect_list("comp").alias("comps"), F.collect_list("v").alias("vals"))
-              .join(dims.select("corpus", "dim"), "corpus"))
+    packed = sums.groupBy("corpus", "doc_key").agg(F.collect_list("comp").alias("comps"),
+                                                   F.collect_list("v").alias("vals"))
+    packed = with_group_facts(packed, dims.select("corpus", "dim"), ["corpus"], "doc_key")
     projected = packed.mapInPandas(lambda it: (_densify(p) for p in it),
                                    "corpus string, doc_key string, vec array<double>")
-    single = (weights.join(dims.where("dim = 0").select("corpus"), "corpus")
+    single = (with_group_facts(weights, dims.where("dim = 0").select("corpus"), ["corpus"], "doc_key")
               .select("corpus", "doc_key").distinct()
               .withColumn("vec", F.array().cast("array<double>")))
     return projected.unionByName(single)

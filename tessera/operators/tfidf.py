@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text
 from tessera.functions.numbering import dense_index
+from tessera.functions.ranking import with_group_facts
 
 # Similarity levels for which thresholds are stored: 0.00 to 0.95 in steps of
 # 0.05, then 0.97, 0.98, 0.99.
@@ -86,7 +87,7 @@ def idf_fit(tf: DataFrame, sizes: DataFrame) -> DataFrame:
     ``tf`` has one row per (document, term), so df is a plain count.
     """
     df = tf.groupBy("corpus", "term").agg(F.count("*").alias("df"))
-    return (df.join(sizes, "corpus")
+    return (with_group_facts(df, sizes, ["corpus"], "term")
             .select("corpus", "term", "df",
                     (F.log((1 + F.col("n")) / (1 + F.col("df"))) + 1).alias("idf")))
 
@@ -137,7 +138,7 @@ def chunk_split(mapping: DataFrame, n: int = 8) -> DataFrame:
     big = (q + 1) * rem
     chunk = F.when(F.col("row") < big, F.floor(F.col("row") / (q + 1))).otherwise(
         rem + F.floor((F.col("row") - big) / q))
-    return (mapping.join(sizes, "corpus")
+    return (with_group_facts(mapping, sizes, ["corpus"], "doc_key")
             .select("corpus", "doc_key", "row", chunk.cast("int").alias("chunk")))
 
 

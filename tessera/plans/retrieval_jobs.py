@@ -21,6 +21,11 @@ def query_weights(q: DataFrame, idf: DataFrame) -> DataFrame:
     return tfidf.tfidf_weights(tfidf.term_frequency(qtok, key="query_key"), idf, key="query_key")
 
 
+def _dense_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rt.dense_pairs(queries(spark, data_dir), documents(spark, data_dir), vectors(spark, data_dir),
+                          int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def score_table(docs: DataFrame, q: DataFrame, vecs: DataFrame, blocks: int) -> DataFrame:
     """All (query, document) pairs with sparse, dense and full scores.
 
@@ -29,7 +34,7 @@ def score_table(docs: DataFrame, q: DataFrame, vecs: DataFrame, blocks: int) ->
     """
     idx = corpus_index(docs, nonempty_fit=False)
     sparse = rt.sparse_scores(query_weights(q, idx.idf), idx.weights)
-    return rt.all_pair_scores(q, docs, vecs, sparse, blocks)
+    return rt.all_pair_scores(rt.dense_pairs(q, docs, vecs, blocks), sparse)
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +63,7 @@ def sparse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dot product of encoder vectors, pairs where both vectors are valid."""
-    return rt.dense_scores(_scores(spark, data_dir))
+    return rt.dense_scores(_dense_pairs(spark, data_dir))
 
 
 def full_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +73,13 @@ def full_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topk_sparse(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k best documents of each query by sparse score."""
-    return rt.top_by(_scores(spark, data_dir), "sparse", k)
+    return rt.top_sparse(queries(spark, data_dir), documents(spark, data_dir), sparse_scores(spark, data_dir), k)
 
 
 def topk_dense(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k best documents of each query by dense score."""
-    return rt.top_by(_scores(spark, data_dir), "dense", k)
+    pairs = _dense_pairs(spark, data_dir)
+    return rt.top_by(pairs.withColumn("dense", F.coalesce("dense", F.lit(0.0))), "dense", k)
 
 
 def ground_truth(spark: SparkSession, data_dir: str, ks: list[int] | None = None) -> DataFrame:

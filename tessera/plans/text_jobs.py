@@ -11,6 +11,7 @@ from tessera.functions import text
 from tessera.operators import tfidf
 from tessera.plans.common import corpus_lines, documents, lexicon, queries, table_path
 from tessera.sources import corpus as corpus_src
+from tessera.session import ensure_checkpoint_dir
 from tessera.sources import tables
 
 
@@ -26,9 +27,14 @@ class CorpusIndex:
 
 
 def corpus_index(docs: DataFrame, nonempty_fit: bool = True) -> CorpusIndex:
-    """Tokenize, count, fit idf (on non-empty documents, or on all) and weight."""
+    """Tokenize, count, fit idf (on non-empty documents, or on all) and weight.
+
+    The term counts are checkpointed: frequencies, fit sizes and weights all read them,
+    and the texts are taken apart only once.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
     tok = tfidf.tokenize(docs)
-    tf, sizes = tfidf.split_marked(tfidf.term_frequency_marked(tok, nonempty_only=nonempty_fit))
+    tf, sizes = tfidf.split_marked(tfidf.term_frequency_marked(tok, nonempty_only=nonempty_fit).checkpoint())
     idf = tfidf.idf_fit(tf, sizes)
     return CorpusIndex(docs, tok, tf, idf, tfidf.tfidf_weights(tf, idf))
 

@@ -36,7 +36,7 @@ def answer_batch(log: BatchLog, batch: DataFrame, batch_id: int, corpus_dir: str
     vecs = spark.read.parquet(f"{corpus_dir}/vectors")
     sparse = rt.sparse_scores(query_weights(q, idf), weights)
     blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    scores = rt.all_pair_scores(q, docs, vecs, sparse, blocks)
+    scores = rt.all_pair_scores(rt.dense_pairs(q, docs, vecs, blocks), sparse)
     best = top_k(scores, ["query_key"], rt.order_by("full"), k)
     log.write("answers", batch_id, best.select("query_key", F.col("rank").cast("int"), "doc_key", "full"))
 

@@ -161,3 +161,17 @@ def test_similarity_job_notices_a_changed_corpus(spark, tmp_path):
     assert jobs.pairwise_similarity_job(spark, str(tmp_path)).count() == 3
     write("overwrite", [("a", "amber river stone"), ("b", "violet ocean"), ("d", "quiet maple")])
     assert jobs.pairwise_similarity_job(spark, str(tmp_path)).count() == 0
+
+
+def test_frequent_terms_are_split_without_losing_pairs(spark, monkeypatch):
+    rows = [("c", f"d{i:03}", term, w) for i in range(60) for term, w in (("all", 0.8), (f"t{i % 4}", 0.6))]
+    weights = spark.createDataFrame(rows, "corpus string, doc_key string, term string, weight double")
+    order = spark.createDataFrame([("c", t, i) for i, t in enumerate(["all", "t0", "t1", "t2", "t3"])],
+                                  "corpus string, term string, pos long")
+    monkeypatch.setattr(sj, "PART_DOCS", 7)
+    dots = {(r["doc_a"], r["doc_b"]): (round(r["dot"], 6), r["shared"]) for r in sj.sparse_dot(weights).collect()}
+    want = {(f"d{i:03}", f"d{j:03}"): (1.0, 2) if (j - i) % 4 == 0 else (0.64, 1) for j in range(60) for i in range(j)}
+    assert dots == want
+    for t in (0.5, 0.9):
+        found = [(r["doc_a"], r["doc_b"]) for r in sj.prefix_pairs(weights, order, t).collect()]
+        assert sorted(found) == sorted(p for p, (dot, _) in want.items() if dot > t)
