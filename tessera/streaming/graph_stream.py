@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.edges import EDGE_SCHEMA
-from tessera.streaming.state import BatchLog, run_to_end, stream_root, table_stream
+from tessera.streaming.state import BATCH_BYTES, BatchLog, run_to_end, stream_root, table_stream
 
 EDGE_STATE = "graph string, node_a long, node_b long, first_added_at timestamp"
 NEW_EDGES = "graph string, node_a long, node_b long"
 DELTA = "graph string, delta long"
 GRAPHS = "graph string"
+COUNTS = "graph string, triangles long"
 
 
 def _simple(batch: DataFrame) -> DataFrame:
@@ -29,17 +30,18 @@ def _simple(batch: DataFrame) -> DataFrame:
                     F.greatest("src", "dst").alias("node_b"), "added_at"))
 
 
+def _earliest(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("graph", "node_a", "node_b").agg(F.min("first_added_at").alias("first_added_at"))
+
+
 def edge_upsert_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
     """Record the batch's edges with their earliest time in the batch."""
-    edges = (_simple(batch).groupBy("graph", "node_a", "node_b")
-             .agg(F.min("added_at").alias("first_added_at")))
-    log.write("edges", batch_id, edges)
+    log.write("edges", batch_id, _earliest(_simple(batch).withColumnRenamed("added_at", "first_added_at")))
 
 
 def current_edges(log: BatchLog) -> DataFrame:
-    """Distinct undirected edges with the earliest time over all batches."""
-    return (log.read("edges", EDGE_STATE).groupBy("graph", "node_a", "node_b")
-            .agg(F.min("first_added_at").alias("first_added_at")))
+    """The edge table, brought up to date: distinct undirected edges with their earliest time."""
+    return log.merge("edge_table", "edges", EDGE_STATE, _earliest)
 
 
 def new_triangles(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -89,31 +91,36 @@ def triangle_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
 
 
 def current_triangles(log: BatchLog) -> DataFrame:
-    graphs = log.read("graphs", GRAPHS).distinct()
-    sums = log.read("deltas", DELTA).groupBy("graph").agg(F.sum("delta").alias("t"))
-    return graphs.join(sums, "graph", "left").select(
-        "graph", F.coalesce("t", F.lit(0)).cast("long").alias("triangles"))
+    """The table of triangle counts, brought up to date; graphs without triangles have 0."""
+    def build(_: int | None) -> DataFrame:
+        none = log.read("graphs", GRAPHS).withColumn("delta", F.lit(0).cast("long"))
+        return (log.read("deltas", DELTA).unionByName(none).groupBy("graph")
+                .agg(F.sum("delta").alias("triangles")))
+
+    return log.derive("counts", "deltas", COUNTS, build)
 
 
 def _root(spark: SparkSession, job: str, data_dir: str) -> str:
     return stream_root(spark, job, data_dir, "graph_edges")
 
 
-def streaming_edge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_edge_upsert(spark: SparkSession, data_dir: str,
+                          batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream ``graph_edges`` into a distinct undirected edge table with first-seen times."""
     root = _root(spark, "streaming_edge_upsert", data_dir)
     log = BatchLog(spark, f"{root}/state")
-    stream = table_stream(spark, data_dir, "graph_edges", EDGE_SCHEMA)
+    stream = table_stream(spark, data_dir, "graph_edges", EDGE_SCHEMA, batch_bytes)
     run_to_end(stream, lambda df, bid: edge_upsert_batch(log, df, bid), f"{root}/checkpoint",
                "edge_upsert")
     return current_edges(log)
 
 
-def streaming_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_triangle_count(spark: SparkSession, data_dir: str,
+                             batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream ``graph_edges`` and keep each graph's triangle count current."""
     root = _root(spark, "streaming_triangle_count", data_dir)
     log = BatchLog(spark, f"{root}/state")
-    stream = table_stream(spark, data_dir, "graph_edges", EDGE_SCHEMA)
+    stream = table_stream(spark, data_dir, "graph_edges", EDGE_SCHEMA, batch_bytes)
     run_to_end(stream, lambda df, bid: triangle_batch(log, df, bid), f"{root}/checkpoint",
                "triangle_count")
     return current_triangles(log)

@@ -20,7 +20,7 @@ from tessera.plans.text_jobs import corpus_index
 from tessera.sources import tables
 from tessera.sources.corpus import QUERY_SCHEMA
 from tessera.sources.tables import job_root, source_key
-from tessera.streaming.state import BatchLog, run_to_end, stream_root, table_stream
+from tessera.streaming.state import BATCH_BYTES, BatchLog, run_to_end, stream_root, table_stream
 
 ANSWER_SCHEMA = "query_key string, rank int, doc_key string, full double"
 
@@ -64,7 +64,8 @@ def corpus_inputs(spark: SparkSession, data_dir: str) -> dict[str, str]:
             | tables.input_files(spark, table_path(data_dir, "dense_vectors")))
 
 
-def streaming_query_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def streaming_query_topk(spark: SparkSession, data_dir: str, k: int = 10,
+                         batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Answer every query of the ``query_set`` stream with its top-k documents."""
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -73,7 +74,7 @@ def streaming_query_topk(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     root = stream_root(spark, f"streaming_query_topk/k={k}", data_dir, "query_set",
                        fixed=corpus_inputs(spark, data_dir))
     log = BatchLog(spark, f"{root}/state")
-    stream = table_stream(spark, data_dir, "query_set", QUERY_SCHEMA)
+    stream = table_stream(spark, data_dir, "query_set", QUERY_SCHEMA, batch_bytes)
     run_to_end(stream, lambda df, bid: answer_batch(log, df, bid, corpus_dir, k),
                f"{root}/checkpoint", "query_topk")
     return log.read("answers", ANSWER_SCHEMA)

@@ -1,3 +1,4 @@
+import glob
 import os
 import shutil
 import tempfile
@@ -7,7 +8,9 @@ import pytest
 from oracle import assert_same
 
 from tessera.plans import graph_sql, retrieval_sql, simjoin_sql, text_sql
+from tessera.session import shared_dir
 from tessera.sources.edges import EDGE_SCHEMA
+from tessera.sources.tables import source_key
 from tessera.streaming import corpus_stream, graph_stream, query_stream
 
 STREAMS = [
@@ -52,15 +55,15 @@ def work_dir():
 @pytest.mark.parametrize("reverse", [False, True])
 def test_triangles_independent_of_batches(spark, small_dir, work_dir, reverse):
     _split(small_dir, "graph_edges", 4, work_dir, reverse=reverse)
-    assert_same(graph_stream.streaming_triangle_count(spark, work_dir), small_dir,
+    assert_same(graph_stream.streaming_triangle_count(spark, work_dir, batch_bytes=1), small_dir,
                 graph_sql.TRIANGLE_COUNT)
-    assert_same(graph_stream.streaming_edge_upsert(spark, work_dir), small_dir,
+    assert_same(graph_stream.streaming_edge_upsert(spark, work_dir, batch_bytes=1), small_dir,
                 graph_sql.STREAMING_EDGE_UPSERT)
 
 
 def test_corpus_upsert_resumes_after_stop(spark, small_dir, work_dir):
     _split(small_dir, "corpus_docs", 3, work_dir, reverse=True, only={0, 1})
-    corpus_stream.streaming_corpus_upsert(spark, work_dir).count()
+    corpus_stream.streaming_corpus_upsert(spark, work_dir, batch_bytes=1).count()
     _split(small_dir, "corpus_docs", 3, work_dir, reverse=True, only={2})
     assert_same(corpus_stream.streaming_corpus_upsert(spark, work_dir), small_dir,
                 text_sql.INGEST_CORPUS)
@@ -68,16 +71,32 @@ def test_corpus_upsert_resumes_after_stop(spark, small_dir, work_dir):
 
 def test_index_refresh_over_batches(spark, small_dir, work_dir):
     _split(small_dir, "corpus_docs", 3, work_dir, reverse=True)
-    assert_same(corpus_stream.incremental_index_refresh(spark, work_dir), small_dir,
+    assert_same(corpus_stream.incremental_index_refresh(spark, work_dir, batch_bytes=1), small_dir,
                 text_sql.BUILD_TFIDF_INDEX)
 
 
 def test_query_answers_once_over_batches(spark, small_dir, work_dir):
     _split(small_dir, "query_set", 3, work_dir)
-    assert_same(query_stream.streaming_query_topk(spark, work_dir), small_dir,
+    assert_same(query_stream.streaming_query_topk(spark, work_dir, batch_bytes=1), small_dir,
                 retrieval_sql.STREAMING_QUERY_TOPK)
 
 
+def test_a_run_over_many_files_merges_once(spark, small_dir, work_dir):
+    def tables_written(name):
+        return sorted(glob.glob(f"{shared_dir(spark)}/tables/streaming_near_duplicates/t=0.9/"
+                                f"{source_key(work_dir)}/run=*/state/{name}/batch=*"))
+
+    _split(small_dir, "corpus_docs", 6, work_dir, only=range(5))
+    corpus_stream.streaming_near_duplicates(spark, work_dir, batch_bytes=1).count()
+    assert len(tables_written("docs")) == 5
+    assert [len(tables_written(t)) for t in ("documents", "index", "pairs")] == [1, 1, 1]
+    corpus_stream.streaming_near_duplicates(spark, work_dir, batch_bytes=1).count()
+    assert len(tables_written("pairs")) == 1
+    _split(small_dir, "corpus_docs", 6, work_dir, only={5})
+    assert_same(corpus_stream.streaming_near_duplicates(spark, work_dir), small_dir, simjoin_sql.EXACT_PAIRS)
+    assert len(tables_written("pairs")) == 2
+
+
 def _as_folders(src_dir, dest):
     """Every table as a folder of part files, the usual layout of a table that Spark wrote."""
     for name in os.listdir(src_dir):
