@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text
 from tessera.operators import tfidf
+from tessera.operators.encoder import encode_texts
 from tessera.plans.common import corpus_lines, documents, lexicon, queries, table_path
 from tessera.sources import corpus as corpus_src
 from tessera.session import ensure_checkpoint_dir
@@ -92,6 +93,20 @@ def ingest_dense_vectors(spark: SparkSession, data_dir: str,
     return spark.read.parquet(f"{run}/vectors")
 
 
+def dense_encode(spark: SparkSession, data_dir: str, model: str = "pieces") -> DataFrame:
+    """Encoder vectors of all documents and queries, in the form of the ``dense_vectors`` table.
+
+    Items without a word that the encoder knows have a null vector, which
+    ``ingest_dense_vectors`` sets aside.
+    """
+    items = lambda df, kind, key: df.select("corpus", F.lit(kind).alias("item_kind"), F.col(key).alias("item_key"),
+                                            F.lit(model).alias("model"), "body")
+    texts = (items(documents(spark, data_dir), "doc", "doc_key")
+             .unionByName(items(queries(spark, data_dir), "query", "query_key")))
+    pieces = corpus_src.read_encoder_pieces(spark, table_path(data_dir, "encoder_pieces"))
+    return encode_texts(texts, pieces).drop("body")
+
+
 def doc_lookup(spark: SparkSession, data_dir: str, corpus: str = "bio_abstracts",
                doc_key: str | None = None, strict: bool = False) -> DataFrame:
     """One document by corpus and exact key (no row when absent).

@@ -86,6 +86,11 @@ def read_vectors(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(VECTOR_SCHEMA).parquet(path)
 
 
+def read_encoder_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Vocabulary and weights of a sentence encoder."""
+    return spark.read.schema("piece string, vec array<float>").parquet(path)
+
+
 def corpus_rejects_reason(lines: DataFrame) -> DataFrame:
     """Raw corpus lines with a ``reason`` column: null for usable lines."""
     reason = (F.when(F.col("doc_key").isNull(), F.lit("null key"))
