@@ -78,8 +78,7 @@ def topk_sparse(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def topk_dense(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k best documents of each query by dense score."""
-    pairs = _dense_pairs(spark, data_dir)
-    return rt.top_by(pairs.withColumn("dense", F.coalesce("dense", F.lit(0.0))), "dense", k)
+    return rt.top_dense(_dense_pairs(spark, data_dir), k)
 
 
 def ground_truth(spark: SparkSession, data_dir: str, ks: list[int] | None = None) -> DataFrame:
@@ -94,7 +93,10 @@ def candidate_union(spark: SparkSession, data_dir: str, k_prime: int = 10) -> Da
 
 def reranked_topk(spark: SparkSession, data_dir: str, k: int = 10, k_prime: int = 10) -> DataFrame:
     """Candidate union at k' re-ranked by full score, best k."""
-    return rt.reranked_topk(_shared_scores(spark, data_dir), k, k_prime)
+    ensure_checkpoint_dir(spark)
+    q, sparse = queries(spark, data_dir), sparse_scores(spark, data_dir).checkpoint()
+    return rt.reranked_topk(rt.top_sparse(q, documents(spark, data_dir), sparse, k_prime),
+                            topk_dense(spark, data_dir, k_prime), q, vectors(spark, data_dir), sparse, k)
 
 
 def recall_curve(spark: SparkSession, data_dir: str, ks: list[int] | None = None) -> DataFrame:
@@ -102,24 +104,28 @@ def recall_curve(spark: SparkSession, data_dir: str, ks: list[int] | None = None
     return rt.recall_curve(_shared_scores(spark, data_dir), queries(spark, data_dir), ks)
 
 
+def _mean_recall_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rt.mean_recall_steps(_shared_scores(spark, data_dir), queries(spark, data_dir))
+
+
 def recall_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean recall over a corpus's queries per k and k'."""
-    return rt.recall_mean(recall_curve(spark, data_dir))
+    return rt.every_budget(_mean_recall_steps(spark, data_dir))
 
 
 def kprime_at_90(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest k' with mean recall above 0.9, per corpus and k."""
-    return rt.kprime_at_90(recall_mean(spark, data_dir))
+    return rt.kprime_at_90(_mean_recall_steps(spark, data_dir))
 
 
 def kprime_by_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """k' needed for each recall level 0.1 .. 1.0, per corpus and k."""
-    return rt.kprime_by_recall(recall_mean(spark, data_dir))
+    return rt.kprime_by_recall(_mean_recall_steps(spark, data_dir))
 
 
 def new_candidates(spark: SparkSession, data_dir: str, max_k_prime: int = 100) -> DataFrame:
     """Documents entering each query's candidate union, at the budget where they enter."""
-    return rt.new_candidates(_shared_scores(spark, data_dir), max_k_prime)
+    return rt.new_candidates(topk_sparse(spark, data_dir, max_k_prime), topk_dense(spark, data_dir, max_k_prime))
 
 
 def retrieval_evaluation_job(spark: SparkSession, data_dir: str, ks: list[int] | None = None,
