@@ -1,10 +1,7 @@
-"""Shared pieces of the table-level jobs: locating input tables and timing steps."""
+"""Shared pieces of the table-level jobs: locating input tables."""
 
 from __future__ import annotations
 
-import time
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.sources import corpus as corpus_src
@@ -53,13 +50,3 @@ def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_src.read_run_times(spark, table_path(data_dir, "run_times"))
-
-
-@contextmanager
-def stopwatch(timings: dict, name: str):
-    """Record the wall time of a block (an action inside it) under ``name``."""
-    start = time.perf_counter()
-    try:
-        yield
-    finally:
-        timings[name] = time.perf_counter() - start

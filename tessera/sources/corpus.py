@@ -29,25 +29,6 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CORPUS_SCHEMA).parquet(path)
 
 
-def read_corpus_jsonl(spark: SparkSession, path: str, corpus: str,
-                      loaded_at: str | None = None) -> DataFrame:
-    """Corpus lines from JSON Lines files (one object per line, ``_id``/``title``/``text``).
-
-    Lines that are not JSON objects come back with null key and body, so the
-    cleaning step quarantines them.  ``loaded_at`` defaults to the file's
-    modification time, so a later upload of the same key wins.
-    """
-    raw = (spark.read.schema(JSONL_SCHEMA + ", _corrupt string")
-           .option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", "_corrupt")
-           .json(path))
-    stamp = (F.lit(loaded_at).cast("timestamp") if loaded_at
-             else F.col("_metadata.file_modification_time"))
-    return raw.select(F.lit(corpus).alias("corpus"), F.col("_id").alias("doc_key"),
-                      "title", F.col("text").alias("body"), F.lit(None).cast("string").alias("lang"),
-                      stamp.alias("loaded_at"))
-
-
 def read_item_files(spark: SparkSession, root: str, item_kind: str) -> DataFrame:
     """Lines of the JSON Lines files ``<root>/corpus=<name>/*.json``, judged and taken apart.
 
