@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import near_dedup, packing, quality, secrets
 from tessera.llm.decontaminate import find_test_passages
-from tessera.llm.jobs import TOKEN_RANKS
+from tessera.llm.jobs import TOKEN_RANKS, TOKENIZER
 from tessera.session import shared_dir
 
 
@@ -44,7 +44,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces in sequences of 2048 tokens."""
     ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], TOKEN_RANKS))
-    return packing.pack_documents(docs, ranks, keep=["doc_id"])
+    special_tokens = packing.read_special_tokens(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return packing.pack_documents(docs, ranks, special_tokens, keep=["doc_id"])
 
 
 STAGES = [

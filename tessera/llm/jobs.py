@@ -14,7 +14,7 @@ from tessera.session import shared_dir
 
 N_SHARDS = 256
 HELD_OUT_FOLD, FOLDS = 2, 7
-TOKEN_RANKS = "byte_bpe_50k.tiktoken"
+TOKEN_RANKS, TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 
 #: Host, path prefix and verdict.
 URL_RULES = [
@@ -71,7 +71,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the packed sequences."""
     docs = _table(spark, data_dir, "documents")
     ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], TOKEN_RANKS))
-    pieces = packing.tokenize(docs, ranks, keep=["doc_id"])
+    special_tokens = packing.read_special_tokens(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    pieces = packing.tokenize(docs, ranks, special_tokens, keep=["doc_id"])
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), packing.group_count(docs))
 
 

@@ -9,6 +9,7 @@ and later pieces find a fit.  A new sequence is opened only where none has room.
 from __future__ import annotations
 
 import base64
+import json
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -39,6 +40,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def read_special_tokens(path: str) -> dict[str, int]:
+    """Ids of the tokens that a tokenizer's JSON file adds to its vocabulary, such as an end-of-text mark."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def split_long_blanks(text: str) -> list[str]:
     """The text cut around white-space runs over ``LONG_BLANK``, only where tokens end anyway.
 
@@ -54,24 +61,32 @@ def split_long_blanks(text: str) -> list[str]:
     return [*parts, text[at:]]
 
 
-def tokenize(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", capacity: int = CAPACITY,
+def tokenize(docs: DataFrame, ranks: dict[bytes, int], special_tokens: dict[str, int], text_col: str = "text", capacity: int = CAPACITY,
              keep: list[str] | None = None) -> DataFrame:
     """One row per piece of each text: ``piece``, ``start``, ``length`` and ``ids``.
 
     A text is its token ids and one closing id 0; a null text is the closing id
     alone.  Texts over ``capacity`` are cut so that only the first piece is shorter.
-    ``ids`` holds little-endian unsigned 32-bit integers.  Strings that look like
-    special tokens are ordinary text.
+    ``ids`` holds little-endian unsigned 32-bit integers.  Each of ``special_tokens``
+    is one token wherever its string occurs; the text on either side is encoded apart.
     """
     def compute():
         import tiktoken
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
 
+        # Of special tokens that start at the same place, the longest counts.
+        names = "|".join(map(regex.escape, sorted(special_tokens, key=len, reverse=True)))
+        special = regex.compile(f"({names})") if names else None
+
         def ids_of(text: str) -> Iterator[int]:
-            # Long runs are every second part.
-            for i, part in enumerate(split_long_blanks(text)):
-                yield from (blanks if i % 2 else encoding).encode_ordinary(part)
+            # Special tokens are every second span, long runs every second part.
+            for k, span in enumerate(special.split(text) if special else [text]):
+                if k % 2:
+                    yield special_tokens[span]
+                    continue
+                for i, part in enumerate(split_long_blanks(span)):
+                    yield from (blanks if i % 2 else encoding).encode_ordinary(part)
 
         def value_of(text: bytes) -> tuple:
             ids = np.array([*ids_of(text.decode("utf-8", "replace")), END_ID], "<u4")
@@ -142,8 +157,8 @@ def group_count(docs: DataFrame, text_col: str = "text", capacity: int = CAPACIT
     return max(1, math.ceil((rows + (size or 0) / capacity) / GROUP_PIECES))
 
 
-def pack_documents(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
+def pack_documents(docs: DataFrame, ranks: dict[bytes, int], special_tokens: dict[str, int], text_col: str = "text",
                    capacity: int = CAPACITY, keep: list[str] | None = None) -> DataFrame:
     """Tokenized pieces of all texts with their ids and their places in full-length sequences."""
-    return pack(tokenize(docs, ranks, text_col, capacity, keep), group_count(docs, text_col, capacity),
-                capacity=capacity)
+    return pack(tokenize(docs, ranks, special_tokens, text_col, capacity, keep),
+                group_count(docs, text_col, capacity), capacity=capacity)
