@@ -2,7 +2,8 @@
 
 Candidates are found by pattern.  Each candidate's hash is then counted over the
 whole corpus by distinct repositories and owners: a value that many owners hold
-is a copied example, one that a single or a few owners hold looks live.  Long
+is a copied example, one that a single or a few owners hold looks live if its
+characters also look random.  Words, dated titles, UUIDs and checksums don't.  Long
 opaque strings without a telling name are reported only where they look live.
 """
 
@@ -23,6 +24,12 @@ HEX_STRING = ("hex", r"[0-9a-f]{24,}", 0, 24)
 OPAQUE = ("opaque", r"[A-Za-z0-9_-]{24,}", 0, 24)
 NAMED_KINDS = (ASSIGNED, ACCESS_KEY, HEX_STRING)
 
+#: Where letters and digits meet, or a capital follows a run of one or two small letters: rare in words.
+_SWITCH = r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|(?<![a-z]{2})[a-z](?=[A-Z])"
+#: UUIDs and the checksums that name commits and files: random, but no secret by themselves.
+_IDENTIFIER = (r"(?i)(?<![0-9a-z])(?:[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}|[0-9a-f]{40}|[0-9a-f]{64})"
+               r"(?![0-9a-z])")
+
 _SPAN = "array<struct<start:int,order:int,end:int,kind:string,value:string>>"
 
 
@@ -59,14 +66,29 @@ def candidates(text: Column) -> Column:
     return F.struct(named.alias("named"), opaque.alias("opaque"))
 
 
+def looks_random(kind: Column, value: Column) -> Column:
+    """Whether a value's characters are those of a credential rather than of words, dates or identifiers.
+
+    A named value needs a letter next to a digit or mixed case inside; an unnamed one
+    needs a switch of character class at every sixth character on average.
+    """
+    rest = F.regexp_replace(value, _IDENTIFIER, "")
+    switches = F.regexp_count(rest, F.lit(_SWITCH))
+    return (F.when(kind == ACCESS_KEY[0], F.lit(True))
+            .when(kind == ASSIGNED[0], value.rlike("[A-Za-z][0-9]|[0-9][A-Za-z]")
+                  | (F.regexp_count(value, F.lit(_SWITCH)) >= 2))
+            .otherwise((switches >= 4) & (6 * switches >= F.length(rest))))
+
+
 def find_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "source",
                  repository_col: str = "doc_id", max_owners: int = MAX_OWNERS,
                  keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``secrets``: array of ``(start, end, kind, live, owners, repositories)``.
 
     Places are code points from 0, end exclusive, ordered by start, then kind.
-    ``live`` tells that at most ``max_owners`` distinct owners hold the value; a
-    missing owner or repository counts as one more.  Opaque strings are listed
+    ``live`` tells that at most ``max_owners`` distinct owners hold the value and that
+    it looks random, by itself or where it is named; a missing owner or repository
+    counts as one more.  Opaque strings are listed
     only when live.  Where a corpus doesn't name repositories, each document
     stands for one.  Null and empty texts hold no secrets.
     """
@@ -79,12 +101,14 @@ def find_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "sour
                 "found.named", lambda n: (n["start"] < s["end"]) & (s["start"] < n["end"])))))
             .drop("found").withColumn("row", F.monotonically_increasing_id()).checkpoint())
     spans = (rows.select("row", "owner", "repository", F.explode("spans").alias("span"))
-             .withColumn("hash", F.sha2("span.value", 256)))
-    held = (spans.select("hash", "owner", "repository").distinct()
-            .groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
-            .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
-    live = F.col("owners") <= max_owners
-    judged = (spans.join(held, "hash").filter(live | (F.col("span.kind") != OPAQUE[0]))
+             .withColumn("hash", F.sha2("span.value", 256))
+             .withColumn("random", looks_random(F.col("span.kind"), F.col("span.value"))))
+    random = F.max("random").alias("random")
+    held = (spans.groupBy("hash", "owner", "repository").agg(random)
+            .groupBy("hash", "owner").agg(F.count("*").alias("repositories"), random)
+            .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"), random))
+    live = (F.col("owners") <= max_owners) & F.col("random")
+    judged = (spans.drop("random").join(held, "hash").filter(live | (F.col("span.kind") != OPAQUE[0]))
               .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
                   "span.start", "span.order", "span.end", "span.kind", live.alias("live"),
                   "owners", "repositories"))).alias("secrets")))
