@@ -27,13 +27,27 @@ _SPACES = b" \t\n\r\x0b\x0c"
 #: A finished line ends in one of these, closing quotes and brackets aside.
 _FINISHED = re.compile(r"[.!?:;…。！？؟।][\"'”’»)\]]*$")
 _MARKS = re.compile(r"[!#*$%&|<>{}\[\]=~^\\]+")
-_SEPARATORS = re.compile(r"[|›»•·→]")
+#: Marks that stand alone between link texts; inside words and around quotes they are ordinary.
+_SEPARATORS = re.compile(r"\s+[|›»•·→]\s+")
+LINK_WORDS = 4
 _NAVIGATION = frozenset(
     "home menu search login logout register contact about next previous back top help sitemap share print "
     "inicio buscar contacto startseite suche kontakt impressum accueil recherche".split())
 _BOILERPLATE = re.compile(
-    r"all rights reserved|terms of (use|service)|privacy policy|cookie|enable javascript|subscribe to|"
-    r"powered by|licen[sc]ed under|released under the", re.IGNORECASE)
+    r"all rights reserved|enable javascript|cookie (policy|settings|preferences|notice|consent)|"
+    r"\b(we use|(site|page) uses|accept|accept all) cookies\b|"
+    r"(^\W*|\b(our|(agree to|accept|read|see)( the)?) )(terms of (use|service)|privacy policy)\b|"
+    r"^\W*(powered by|subscribe to)\b|\b(licen[sc]ed|released) under .*\b(licen[sc]e|creative commons|cc)\b",
+    re.IGNORECASE)
+
+
+def _separators(line: str) -> int:
+    """Separators between two short link texts; a list item or quoted speech has none."""
+    line = line.strip()
+    if line[0] in "•·→" or "«" in line:
+        return 0
+    short = [0 < len(part.split()) <= LINK_WORDS for part in _SEPARATORS.split(line)]
+    return sum(a and b for a, b in zip(short, short[1:]))
 
 
 def failed_rule(line: str) -> str | None:
@@ -45,7 +59,8 @@ def failed_rule(line: str) -> str | None:
         return "punctuation"
     if len(words) < SHORT_LINE_WORDS and not _FINISHED.search(line.rstrip()):
         return "punctuation"
-    if 6 * len(_SEPARATORS.findall(line)) > len(words) or all(w.lower() in _NAVIGATION for w in words):
+    separators = _separators(line)
+    if (separators > 1 and 6 * separators > len(words)) or all(w.lower() in _NAVIGATION for w in words):
         return "navigation"
     if len(words) <= BOILERPLATE_LINE_WORDS and _BOILERPLATE.search(line):
         return "boilerplate"

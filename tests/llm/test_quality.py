@@ -46,6 +46,18 @@ def test_line_rules():
     assert failed_rule("© 2020 Example. All rights reserved.") == "boilerplate"
 
 
+def test_ordinary_sentences_stay():
+    for line in ("«Nein», sagte er und ging.", "« Oui » dit-il, et « non » dit-elle.", "El col·legi és obert.",
+                 "• two cups of sifted flour", "Bake the cookies for ten minutes.", "The film was released under the title Dawn.",
+                 "The mill was powered by water until 1920.", "Critics said the privacy policy was too long."):
+        assert failed_rule(line) is None, line
+    for line in ("Start » News » Local sport", "Tips · Video · Local news · Weather map"):
+        assert failed_rule(line) == "navigation", line
+    for line in ("We use cookies to improve this site.", "Read our cookie policy here, please.", "Licensed under CC BY-NC 4.0.",
+                 "Released under the MIT License.", "By signing up you agree to our terms of service."):
+        assert failed_rule(line) == "boilerplate", line
+
+
 def varied(n, start=0):
     return " ".join(f"word{i}" for i in range(start, start + n)) + "."
 
