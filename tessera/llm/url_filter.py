@@ -7,6 +7,11 @@ count: an explicit allow of any of them outranks a block.
 
 from __future__ import annotations
 
+import html
+import re
+from urllib.parse import urljoin, urlsplit
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +24,10 @@ _REFRESH = (r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)"""
             r"""[^>]*\bcontent\s*=\s*["']?[\d.\s]*[;,]\s*url\s*=\s*["']?([^"'\s>]+)""")
 
 
+#: Without its semicolon, a reference before ``=`` or a letter is part of a query: ``&copy=1``.
+_ENTITY = re.compile(r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*)(?:;|(?![A-Za-z0-9=;]))")
+
+
 def _part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL, group), F.lit(""))
 
@@ -37,19 +46,30 @@ def address_of(url: Column) -> Column:
     return F.concat(host_of(url), F.when(path_of(url) == "", F.lit("/")).otherwise(path_of(url)), _part(url, 3))
 
 
+def resolve(url: str, reference: str) -> str | None:
+    """The absolute URL that a reference in the HTML of page ``url`` names; None where it is malformed."""
+    try:
+        target = urljoin(url, _ENTITY.sub(lambda m: html.unescape(m[0]), reference))
+        parts = urlsplit(target)
+        if "/." in parts.path:  # not yet resolved in references that name a host
+            target = urljoin(target, parts._replace(scheme="", netloc="").geturl())
+        return target
+    except ValueError:
+        return None
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(url, target)`` for each page's canonical link and immediate redirect, made absolute."""
-    url, found = F.col("url"), F.col("found")
-    scheme = F.regexp_extract(url, r"(?s)^(.*?://)", 1)
-    folder = F.regexp_replace(path_of(url), r"[^/]*$", "")
-    target = (F.when(found.contains("://"), found)
-              .when(found.startswith("//"), F.concat(F.regexp_replace(scheme, "//$", ""), found))
-              .when(found.startswith("/"), F.concat(scheme, host_of(url), found))
-              .otherwise(F.concat(scheme, host_of(url), F.when(folder == "", F.lit("/")).otherwise(folder), found)))
+    def task(batches):
+        for batch in batches:
+            targets = [resolve(*pair) for pair in zip(*(column.to_pylist() for column in batch.columns))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(targets, pa.string())], names=["url", "target"])
+
     tags = F.array(F.regexp_extract(html_col, _CANONICAL, 1), F.regexp_extract(html_col, _REFRESH, 1))
     return (pages.filter(F.col(html_col).rlike("(?i)canonical|refresh"))
             .select(F.col(url_col).alias("url"), F.explode(tags).alias("found"))
-            .filter((found != "") & (host_of(url) != "")).select("url", target.alias("target")))
+            .filter((F.col("found") != "") & (host_of(F.col("url")) != ""))
+            .mapInArrow(task, "url string, target string").filter("target is not null"))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-from tessera.llm.url_filter import filter_urls, page_links
+from tessera.llm.url_filter import filter_urls, page_links, resolve
 
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"),
          ("bad.org", "", "block"), ("good.org", "", "allow")]
@@ -37,3 +37,15 @@ def test_aliases_share_decisions(spark):
 def test_every_page_once_when_rows_repeat(spark):
     assert len(verdicts(spark, ["http://a.com/"] * 5)) == 5
     assert verdicts(spark, []) == []
+
+
+def test_references_are_decoded_and_resolved(spark):
+    forms = {"/x?a=1&amp;b=2": "http://a.org/x?a=1&b=2", "./c": "http://a.org/d/c", "../c": "http://a.org/c", "?q=1": "http://a.org/d/e?q=1",
+             "c&#x2F;f": "http://a.org/d/c/f", "//b.org/1": "http://b.org/1", "http://b.org/x/../1": "http://b.org/1",
+             "/x?a=1&copy=2": "http://a.org/x?a=1&copy=2", "http://[": None}
+    assert {f: resolve("http://a.org/d/e?old", f) for f in forms} == forms
+    pages = [("http://a.org/d/e", '<link rel="canonical" href="/x?a=1&amp;b=2">'), ("http://a.org/x?a=1&b=2", None),
+             ("http://a.org/d/f", '<link rel="canonical" href="../y">'), ("http://a.org/y", None),
+             ("http://a.org/d/g", '<link rel="canonical" href="?q=1">'), ("http://a.org/d/g?q=1", None)]
+    blocked = [(pages[i][0], "http://bad.org/") for i in (1, 3, 5)]
+    assert [v[3] for v in verdicts(spark, pages, blocked)] == ["block"] * 6
