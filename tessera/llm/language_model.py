@@ -10,13 +10,15 @@ The model grows with the corpus, so no task holds all of it.  Texts are encoded
 batches.  Each batch sends the hashes of its distinct n-grams to be counted over
 all batches, gets the totals back, and builds the part of the automaton that its
 own texts can reach.  A frequent n-gram is sent once per batch, however often it
-occurs.  Words are identified by 64-bit hashes, longer n-grams by 56 bits.
+occurs.  Each order is counted by itself, so that only its n-grams lie on disk at a time.
+Words are identified by 64-bit hashes, longer n-grams by 56 bits.
 """
 
 from __future__ import annotations
 
 import math
 from array import array
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
 
-ORDER = 2
+ORDER = 3
 #: Share of a word's probability that comes from the longest context that has been seen.
 CONTEXT_WEIGHT = 0.3
 BATCH_TOKENS = 1 << 20
@@ -96,9 +98,9 @@ def _encode(id_type: pa.DataType, batch_tokens: int):
 
 
 class Ngrams:
-    """Distinct n-grams of one batch, for each order from 1."""
+    """Distinct n-grams of one batch, for each order from ``least``; lower ones are left empty."""
 
-    def __init__(self, ids: np.ndarray, vocabulary: np.ndarray, docs: list[dict], order: int):
+    def __init__(self, ids: np.ndarray, vocabulary: np.ndarray, docs: list[dict], order: int, least: int = 1):
         lengths = np.array([d["length"] for d in docs])
         skips = np.array([d["skip"] for d in docs])
         starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -110,6 +112,10 @@ class Ngrams:
         for n in range(1, order + 1):
             if n > 1:
                 key = np.concatenate([key[:1], (key[:-1] ^ (key[:-1] >> np.uint64(31))) * _MIX + words[1:]])
+            if n < least:
+                for column in (self.keys, self.first, self.index):
+                    column.append(None)
+                continue
             usable = np.flatnonzero(self.at >= n - 1)
             keys, first, inverse = np.unique(
                 key[usable] if n == 1 else key[usable] & _NGRAM_BITS, return_index=True, return_inverse=True)
@@ -125,26 +131,25 @@ class Ngrams:
         return np.bincount(index[index >= 0], minlength=len(self.keys[n - 1]))
 
 
-def _batch_ngrams(row: dict, order: int) -> Ngrams:
-    return Ngrams(unpack_ints(row["ids"], "<u4"), unpack_ints(row["vocabulary"], "<u8"), row["docs"], order)
+def _batch_ngrams(row: dict, order: int, least: int = 1) -> Ngrams:
+    return Ngrams(unpack_ints(row["ids"], "<u4"), unpack_ints(row["vocabulary"], "<u8"), row["docs"], order, least)
 
 
-def _send(order: int, bits: int):
-    """Each batch's distinct n-grams, cut into hash ranges: ``(n, bucket, batch, keys, counts)``."""
+def _send(n: int, bits: int):
+    """Each batch's distinct n-grams of order ``n``, cut into hash ranges: ``(n, bucket, batch, keys, counts)``."""
     def task(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                grams, rows = _batch_ngrams(row, order), []
-                for n in range(1, order + 1):
-                    keys, counts = grams.keys[n - 1], grams.trained(n).astype("<u4")
-                    bucket = (keys >> np.uint64(63 - bits)) >> np.uint64(1)
-                    cuts = np.flatnonzero(np.diff(bucket, prepend=np.uint64(1 << 63), append=np.uint64(1 << 63)))
-                    for a, b in zip(cuts, cuts[1:]):
-                        rows.append((n, int(bucket[a]), row["batch"],
-                                     pack_ints(np.diff(keys[a:b], prepend=np.uint64(0))), pack_ints(counts[a:b])))
+                grams = _batch_ngrams(row, n, n)
+                keys, counts = grams.keys[n - 1], grams.trained(n).astype("<u4")
+                bucket = (keys >> np.uint64(63 - bits)) >> np.uint64(1)
+                cuts = np.flatnonzero(np.diff(bucket, prepend=np.uint64(1 << 63), append=np.uint64(1 << 63)))
+                rows = [(n, int(bucket[a]), row["batch"],
+                         pack_ints(np.diff(keys[a:b], prepend=np.uint64(0))), pack_ints(counts[a:b]))
+                        for a, b in zip(cuts, cuts[1:])]
+                types = pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(c), t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(),
-                                                                      pa.binary(), pa.binary()))],
+                    [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)],
                     names=["n", "bucket", "batch", "keys", "counts"])
 
     return task
@@ -270,9 +275,16 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
                            f"struct<row:long,id:{id_ddl},train:boolean,length:long,skip:long>>").checkpoint())
     tokens, train_tokens = (x or 0 for x in batches.agg(F.sum("tokens"), F.sum("train_tokens")).first())
     bits = max(0, math.ceil(math.log2(max(1, tokens / BUCKET_TOKENS))))
-    answers = (batches.mapInArrow(_send(order, bits), "n int, bucket long, batch long, keys binary, counts binary")
-               .groupBy("n", "bucket")
-               .applyInArrow(_count, "n int, bucket long, batch long, totals binary, types long").checkpoint())
+
+    def count_order(n: int) -> DataFrame:
+        counted = (batches.mapInArrow(_send(n, bits), "n int, bucket long, batch long, keys binary, counts binary")
+                   .groupBy("n", "bucket")
+                   .applyInArrow(_count, "n int, bucket long, batch long, totals binary, types long").checkpoint())
+        # Spark deletes the files of a finished shuffle once the JVM has collected its handle.
+        docs.sparkSession.sparkContext._jvm.System.gc()
+        return counted
+
+    answers = reduce(DataFrame.union, [count_order(n) for n in range(1, order + 1)])
     types = answers.filter("n = 1").agg(F.sum("types")).first()[0] or 0
     pieces = (batches.groupBy("batch").cogroup(answers.groupBy("batch"))
               .applyInArrow(_score(order, train_tokens, types, weight, id_type),

@@ -59,3 +59,10 @@ def test_empty_corpora(spark):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
     rows = score_texts(docs, F.lit(None).cast("boolean")).collect()
     assert [(r["held_out"], r["n_known"], r["train_tokens"], r["score"]) for r in rows] == [(True, 0, 0, 0.0)] * 2
+
+
+def test_two_words_of_context_count(spark):
+    # After "b" alone, "c" and "d" are equally likely; the word before tells which one comes.
+    texts = ["a b c", "x b d"] * 20 + ["a b c", "a b d"]
+    rows = {r["doc_id"]: r["score"] for r in score_texts(documents(spark, texts), F.col("doc_id") < 40).collect()}
+    assert rows[40] > rows[41] + 0.1
