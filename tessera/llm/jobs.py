@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import language_model, near_dedup, packing, quality, secrets, sharding, toxicity, url_filter, warc
+from tessera.llm import language_model, near_dedup, packing, quality, secrets, sharding, token_counts, toxicity
+from tessera.llm import url_filter, vector_codes, warc
 from tessera.llm.decontaminate import find_test_passages
+from tessera.llm.filter_audit import audit_filters, failed_filters
 from tessera.session import shared_dir
 
 N_SHARDS = 256
 HELD_OUT_FOLD, FOLDS = 2, 7
 TOKEN_RANKS, TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
 
 #: Host, path prefix and verdict.
 URL_RULES = [
@@ -109,3 +113,28 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.filter_urls(pages, rules, url_filter.page_links(pages))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of eight entry numbers for each vector, with its squared error and that of its label."""
+    coded, codebooks = vector_codes.compress_vectors(_table(spark, data_dir, "embeddings"), "vec_id", "embedding",
+                                                     keep=["vec_id", "label"])
+    entries = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(entries).alias("codebooks_sha256"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than ``TOKEN_LIMIT``."""
+    vocabulary = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return (token_counts.count_tokens(_table(spark, data_dir, "documents"), vocabulary, keep=["doc_id"])
+            .withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in every order of the filters."""
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    failed = failed_filters(_table(spark, data_dir, "documents"), keep=["doc_id", "source"]).join(labels, "doc_id", "left")
+    return audit_filters(failed, F.coalesce("source", F.lit("")), F.col("good"), F.col("toxic"))
