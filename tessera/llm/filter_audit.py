@@ -33,7 +33,7 @@ def failed_filters(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     kept = [c for c in (docs.columns if keep is None else keep) if c not in (text_col, "failed")]
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    capitals = F.length(text) - F.length(F.regexp_replace(text, "[A-Z]+", ""))
+    capitals = F.regexp_count(text, F.lit("[A-Z]"))
     described = docs.select(
         F.struct(*[f"`{c}`" for c in kept]).alias("doc"), F.col(f"`{id_col}`").alias("id"), F.sha2(text, 256).alias("digest"),
         (100 * capitals.cast("long") > MAX_CAPITALS_PERCENT * F.length(text)).alias("c"), text.rlike(MARKS).alias("d"),
