@@ -58,7 +58,7 @@ PAIR_KEYS = ["corpus", "doc_a", "doc_b"]
 PART_DOCS = 1000
 
 
-def _sides(postings: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+def term_sides(postings: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """Both sides of a self-join on the term, their columns starting with ``a_`` and ``b_``.
 
     Joined on ``SIDE_KEYS``, every two documents of a term meet exactly once in each order.
@@ -83,7 +83,7 @@ SIDE_KEYS = ["corpus", "term", "_i", "_j"]
 
 def sparse_dot(weights: DataFrame) -> DataFrame:
     """``(corpus, doc_a, doc_b, dot, shared)`` for every pair sharing a term."""
-    a, b = _sides(weights, ["weight"])
+    a, b = term_sides(weights, ["weight"])
     return (a.join(b, SIDE_KEYS).where(F.col("doc_a") < F.col("doc_b")).groupBy(*PAIR_KEYS)
             .agg(F.sum(F.col("a_weight") * F.col("b_weight")).alias("dot"),
                  F.count("*").alias("shared")))
@@ -118,7 +118,7 @@ def _prefix_candidates(weights: DataFrame, order: DataFrame, t: float,
     if lengths is not None:
         kept = kept.join(lengths.select("corpus", "doc_key", F.col("n").alias("_n")),
                          ["corpus", "doc_key"])
-    a, b = _sides(kept, ["pos", "weight"] + (["_n"] if lengths is not None else []))
+    a, b = term_sides(kept, ["pos", "weight"] + (["_n"] if lengths is not None else []))
     cond = F.col("doc_a") < F.col("doc_b")
     if lengths is not None:
         cond = cond & (F.greatest("a__n", "b__n") <= F.lit(float(k_ratio)) * F.least("a__n", "b__n"))

@@ -9,6 +9,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import related
 from tessera.operators import simjoin as sj
 from tessera.operators import tfidf
 from tessera.plans.common import documents
@@ -72,6 +73,11 @@ def sparse_dot(spark: SparkSession, data_dir: str) -> DataFrame:
     return sj.sparse_dot(_index(spark, data_dir).weights)
 
 
+def related_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k documents most similar to each document of a corpus."""
+    return related.related_documents(_index(spark, data_dir).weights, k)
+
+
 def common_terms(spark: SparkSession, data_dir: str, t: float = 0.9) -> DataFrame:
     """Terms shared by the two documents of each pair above t."""
     idx = _index(spark, data_dir)

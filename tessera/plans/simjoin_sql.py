@@ -51,6 +51,13 @@ JOIN perm p ON p.corpus = d.corpus AND p.term = a.term
 WHERE d.dot > 0.9
 GROUP BY d.corpus, d.doc_a, d.doc_b"""
 
+RELATED_DOCUMENTS = _with(*_BASE, DOT) + """
+SELECT corpus, doc_key, rank::INTEGER AS rank, related_key, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY corpus, doc_key ORDER BY round(similarity, 9) DESC, related_key) AS rank
+  FROM (SELECT corpus, doc_a AS doc_key, doc_b AS related_key, dot AS similarity FROM dot
+        UNION ALL SELECT corpus, doc_b, doc_a, dot FROM dot))
+WHERE rank <= 10"""
+
 COMMON_TERMS = _with(*_BASE, DOT) + """
 SELECT d.corpus, d.doc_a, d.doc_b, list_sort(list(a.term)) AS terms
 FROM dot d

@@ -6,6 +6,7 @@ import pytest
 from oracle import assert_same
 from pyspark.sql import functions as F
 
+from tessera.operators import related
 from tessera.operators import simjoin as sj
 from tessera.operators import tfidf
 from tessera.plans import simjoin_jobs as jobs
@@ -21,6 +22,7 @@ JOBS = [
     (jobs.prefix_pairs_len, sql.PREFIX_PAIRS_LEN),
     (jobs.doc_terms_pairs, sql.DOC_TERMS_PAIRS),
     (jobs.pair_max_common_term, sql.PAIR_MAX_COMMON_TERM),
+    (jobs.related_documents, sql.RELATED_DOCUMENTS),
     (jobs.common_terms, sql.COMMON_TERMS),
     (jobs.pair_content, sql.PAIR_CONTENT),
     (jobs.jl_dim, sql.JL_DIM),
@@ -37,7 +39,7 @@ def test_simjoin_jobs_match_sql(spark, small_dir, job, query):
     assert_same(job(spark, small_dir), small_dir, query)
 
 
-@pytest.mark.parametrize("job,query", JOBS[:8], ids=IDS[:8])
+@pytest.mark.parametrize("job,query", JOBS[:9], ids=IDS[:9])
 def test_simjoin_jobs_on_odd_rows(spark, odd_dir, job, query):
     assert_same(job(spark, odd_dir), odd_dir, query)
 
@@ -175,3 +177,28 @@ def test_frequent_terms_are_split_without_losing_pairs(spark, monkeypatch):
     for t in (0.5, 0.9):
         found = [(r["doc_a"], r["doc_b"]) for r in sj.prefix_pairs(weights, order, t).collect()]
         assert sorted(found) == sorted(p for p, (dot, _) in want.items() if dot > t)
+
+
+def test_common_term_does_not_pair_all_its_documents(spark):
+    # Made-up weights: a third of the documents hold "common" beside words of their own.
+    rows = []
+    for i in range(900):
+        common = 0.1 + (i * 37 % 900) / 2000 if i % 3 == 0 else 0.0
+        rows += [("c", f"d{i:03d}", "common", 1, common)] if common else []
+        rows += [("c", f"d{i:03d}", f"own{i // 2}", 1, math.sqrt(1 - common ** 2))]
+    weights = spark.createDataFrame(rows, "corpus string, doc_key string, term string, tf long, weight double")
+    postings = weights.drop("tf")
+    heads = related.top_k(postings, ["corpus", "term"], [F.col("weight").desc()], 5, "_rank")
+    bounds = related.first_bounds(postings, heads.where("_rank <= 4"), 3)
+    scanned = related.scan_matches(related.cut_postings(postings, heads, bounds, 4)).count()
+    assert scanned < 300 * 10  # all pairs with the term: 300 * 299
+    vectors = {}
+    for _, key, term, _, weight in rows:
+        vectors.setdefault(key, {})[term] = weight
+    found = {}
+    for r in related.related_documents(weights, 3).orderBy("rank").collect():
+        found.setdefault(r["doc_key"], []).append((r["related_key"], round(r["similarity"], 9)))
+    for a, u in vectors.items():
+        dots = [(round(sum(w * v[t] for t, w in u.items() if t in v), 9), b) for b, v in vectors.items() if b != a]
+        want = sorted((-s, b) for s, b in dots if s)[:3]
+        assert found.get(a, []) == [(b, -s) for s, b in want]
