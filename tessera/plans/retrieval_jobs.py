@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import dense_search, tfidf
 from tessera.operators import retrieval as rt
-from tessera.operators import tfidf
 from tessera.plans.common import documents, queries, vectors
 from tessera.plans.text_jobs import corpus_index
 from tessera.session import ensure_checkpoint_dir
@@ -43,15 +44,52 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
                        vectors(spark, data_dir), blocks)
 
 
-def _shared_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score table written once to the shared checkpoint folder.
+@dataclass
+class Search:
+    """What top lists and ranks are found with: the pairs that share a term, and the vectors in blocks."""
 
-    Candidate unions, probe ranks and recall curves read the scores in several
-    branches (top lists by three scores, rank histograms); reading a written
-    table keeps tokenization, weighting and dense dot products to one pass.
-    """
+    queries: DataFrame
+    docs: DataFrame
+    vectors: DataFrame
+    sparse: DataFrame
+    blocks: DataFrame
+
+    @property
+    def query_vectors(self) -> DataFrame:
+        return dense_search.query_vectors(self.queries, self.vectors)
+
+    def top_sparse(self, k: int) -> DataFrame:
+        return rt.top_sparse(self.queries, self.docs, self.sparse, k)
+
+    def top_dense(self, k: int) -> DataFrame:
+        return dense_search.dense_top(self.query_vectors, self.blocks, k)
+
+    def top_full(self, k: int) -> DataFrame:
+        return rt.top_full(self.top_sparse(k), self.top_dense(k), self.queries, self.vectors, self.sparse, k)
+
+    def ranked(self, scored: DataFrame) -> DataFrame:
+        """``scored`` pairs with their places among all documents by sparse and by dense score."""
+        scored = scored.checkpoint()
+        return rt.with_ranks(scored, rt.sparse_ranks(self.docs, self.sparse, scored),
+                             dense_search.dense_ranks(self.query_vectors, self.blocks,
+                                                      scored.select("query_key", "doc_key", "dense")))
+
+    def first_budgets(self, ks: list[int] | None = None) -> DataFrame:
+        """Truth documents of each k with the first budget that finds them."""
+        ks = rt.check_ks(ks)
+        return rt.for_each_k(self.ranked(self.top_full(max(ks))), ks)
+
+
+def search_of(spark: SparkSession, q: DataFrame, docs: DataFrame, vecs: DataFrame) -> Search:
     ensure_checkpoint_dir(spark)
-    return _scores(spark, data_dir).checkpoint(eager=True)
+    idx = corpus_index(docs, nonempty_fit=False)
+    docs, vecs = docs.select("corpus", "doc_key").checkpoint(), vecs.checkpoint()
+    return Search(q, docs, vecs, rt.sparse_scores(query_weights(q, idx.idf), idx.weights).checkpoint(),
+                  dense_search.vector_blocks(docs, vecs))
+
+
+def _search(spark: SparkSession, data_dir: str) -> Search:
+    return search_of(spark, queries(spark, data_dir), documents(spark, data_dir), vectors(spark, data_dir))
 
 
 def sparse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,34 +116,41 @@ def topk_sparse(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def topk_dense(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k best documents of each query by dense score."""
-    return rt.top_dense(_dense_pairs(spark, data_dir), k)
+    vecs = vectors(spark, data_dir)
+    return dense_search.dense_top(dense_search.query_vectors(queries(spark, data_dir), vecs),
+                                  dense_search.vector_blocks(documents(spark, data_dir), vecs), k)
 
 
 def ground_truth(spark: SparkSession, data_dir: str, ks: list[int] | None = None) -> DataFrame:
     """Top-k documents of each query by full score, for each k."""
-    return rt.ground_truth(_scores(spark, data_dir), ks)
+    ks = rt.check_ks(ks)
+    return rt.ground_truth(_search(spark, data_dir).top_full(max(ks)), ks)
 
 
 def candidate_union(spark: SparkSession, data_dir: str, k_prime: int = 10) -> DataFrame:
     """Union of the top-k' sparse and dense lists, with full ranks."""
-    return rt.candidate_union(_shared_scores(spark, data_dir), k_prime)
+    s = _search(spark, data_dir)
+    listed = s.top_sparse(k_prime).select("query_key", "doc_key").union(
+        s.top_dense(k_prime).select("query_key", "doc_key")).distinct()
+    return s.ranked(rt.listed_scores(listed, s.queries, s.vectors, s.sparse)).select(
+        "query_key", "doc_key", "rank_sparse", "rank_dense", "k_first")
 
 
 def reranked_topk(spark: SparkSession, data_dir: str, k: int = 10, k_prime: int = 10) -> DataFrame:
     """Candidate union at k' re-ranked by full score, best k."""
-    ensure_checkpoint_dir(spark)
-    q, sparse = queries(spark, data_dir), sparse_scores(spark, data_dir).checkpoint()
-    return rt.reranked_topk(rt.top_sparse(q, documents(spark, data_dir), sparse, k_prime),
-                            topk_dense(spark, data_dir, k_prime), q, vectors(spark, data_dir), sparse, k)
+    s = _search(spark, data_dir)
+    return rt.reranked_topk(s.top_sparse(k_prime), s.top_dense(k_prime), s.queries, s.vectors, s.sparse, k)
 
 
 def recall_curve(spark: SparkSession, data_dir: str, ks: list[int] | None = None) -> DataFrame:
     """Recall of the re-ranked candidate union per query, k and budget k'."""
-    return rt.recall_curve(_shared_scores(spark, data_dir), queries(spark, data_dir), ks)
+    s = _search(spark, data_dir)
+    return rt.curve_of(s.first_budgets(ks).checkpoint(), s.queries)
 
 
 def _mean_recall_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rt.mean_recall_steps(_shared_scores(spark, data_dir), queries(spark, data_dir))
+    s = _search(spark, data_dir)
+    return rt.mean_recall_steps(s.first_budgets().checkpoint(), s.queries)
 
 
 def recall_mean(spark: SparkSession, data_dir: str) -> DataFrame:

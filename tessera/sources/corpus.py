@@ -40,16 +40,20 @@ def read_item_files(spark: SparkSession, root: str, item_kind: str) -> DataFrame
              .select("corpus", F.col("value").alias("line"), F.col("_metadata.file_name").alias("file"),
                      F.struct("_metadata.file_name", "_metadata.file_block_start",
                               F.monotonically_increasing_id().alias("line")).alias("place")))
-    item = F.from_json("line", JSONL_SCHEMA + ", _corrupt string", {"columnNameOfCorruptRecord": "_corrupt"})
+    # A parser stops at the end of an object and ignores what follows it in the line.  So the line is read
+    # as a field with another one after it, which is only reached where nothing else comes between.
+    field = F.from_json(F.concat(F.lit('{"item":'), "line", F.lit(',"end":true}')),
+                        f"item struct<{JSONL_SCHEMA}>, end boolean, _corrupt string", {"columnNameOfCorruptRecord": "_corrupt"})
     bad_key = is_blank("item_key") if item_kind == "doc" else F.lit(False)
-    reason = (F.when(~F.col("line").rlike(r"^\s*\{") | F.col("item._corrupt").isNotNull(), "not a JSON object")
+    reason = (F.when(~F.col("line").rlike(r"^\s*\{") | F.col("field._corrupt").isNotNull() | F.col("field.end").isNull(),
+                     "not a JSON object")
               .when(F.col("item_key").isNull(), "no _id")
               .when(bad_key, "blank _id")
               .when(F.col("body").isNull(), "no text"))
-    return (lines.withColumn("item", item)
+    return (lines.withColumn("field", field).withColumn("item", F.col("field.item"))
             .select("corpus", F.lit(item_kind).alias("item_kind"), F.col("item._id").alias("item_key"), "item.title",
-                    F.col("item.text").alias("body"), "line", "file", "place", "item")
-            .withColumn("reason", reason).drop("item"))
+                    F.col("item.text").alias("body"), "line", "file", "place", "field")
+            .withColumn("reason", reason).drop("field"))
 
 
 def last_items(lines: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Answer queries arriving as a stream with their top-k documents by full score.
 
 The corpus side (cleaned documents, their tf-idf weights with idf fitted on
-all documents, and their vectors) is fixed and written once as a table, so
-each micro-batch only tokenizes its own queries and joins them against it.
+all documents, and their vectors in blocks) is fixed and written once, so each
+micro-batch only tokenizes its own queries and searches it.
 Answers are logged per batch; a query already answered in an earlier batch
 (a repeated line) is skipped, so every query is answered once across restarts.
 """
@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.ranking import top_k
 from tessera.operators import retrieval as rt
+from tessera.operators.dense_search import vector_blocks
 from tessera.plans.common import documents, table_path, vectors
-from tessera.plans.retrieval_jobs import query_weights
+from tessera.plans.retrieval_jobs import Search, query_weights
 from tessera.plans.text_jobs import corpus_index
 from tessera.sources import tables
 from tessera.sources.corpus import QUERY_SCHEMA
@@ -34,10 +34,9 @@ def answer_batch(log: BatchLog, batch: DataFrame, batch_id: int, corpus_dir: str
     idf = spark.read.parquet(f"{corpus_dir}/idf")
     weights = spark.read.parquet(f"{corpus_dir}/weights")
     vecs = spark.read.parquet(f"{corpus_dir}/vectors")
-    sparse = rt.sparse_scores(query_weights(q, idf), weights)
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    scores = rt.all_pair_scores(rt.dense_pairs(q, docs, vecs, blocks), sparse)
-    best = top_k(scores, ["query_key"], rt.order_by("full"), k)
+    blocks = spark.read.parquet(f"{corpus_dir}/vector_blocks")
+    sparse = rt.sparse_scores(query_weights(q, idf), weights).checkpoint()
+    best = Search(q, docs, vecs, sparse, blocks).top_full(k)
     log.write("answers", batch_id, best.select("query_key", F.col("rank").cast("int"), "doc_key", "full"))
 
 
@@ -53,6 +52,7 @@ def prepare_corpus(spark: SparkSession, data_dir: str, root: str) -> str:
     tables.write_table(idx.idf, f"{run}/idf")
     tables.write_table(idx.weights, f"{run}/weights")
     tables.write_table(vectors(spark, data_dir), f"{run}/vectors")
+    tables.write_table(vector_blocks(idx.docs, vectors(spark, data_dir)), f"{run}/vector_blocks")
     tables.note_inputs(spark, run, inputs)
     tables.commit_run(spark, run)
     return run

@@ -38,9 +38,11 @@ def _split(src_dir, table, parts, dest, reverse=False, only=None):
     chunks = [data.slice(bounds[i], bounds[i + 1] - bounds[i]) for i in range(parts)]
     if reverse:
         chunks = chunks[::-1]
+    folder = os.path.join(dest, f"{table}.parquet")
+    os.makedirs(folder, exist_ok=True)
     for i, chunk in enumerate(chunks):
         if only is None or i in only:
-            pq.write_table(chunk, os.path.join(dest, f"{table}-{i:03d}.parquet"))
+            pq.write_table(chunk, os.path.join(folder, f"part-{i:03d}.parquet"))
     for name in ("graph_info", "lexicon", "dense_vectors", "query_set", "corpus_docs", "graph_edges"):
         target = os.path.join(dest, f"{name}.parquet")
         if name != table and not os.path.exists(target):
@@ -117,7 +119,9 @@ def test_a_replaced_file_starts_anew(spark, work_dir):
     def write(name, edges):
         rows = [("g", a, b, None) for a, b in edges]
         data = spark.createDataFrame(rows, EDGE_SCHEMA).toArrow()
-        pq.write_table(data, os.path.join(work_dir, f"graph_edges-{name}.parquet"))
+        folder = os.path.join(work_dir, "graph_edges.parquet")
+        os.makedirs(folder, exist_ok=True)
+        pq.write_table(data, os.path.join(folder, f"part-{name}.parquet"))
 
     def found():
         return ({(r["node_a"], r["node_b"]) for r in graph_stream.streaming_edge_upsert(spark, work_dir).collect()},
@@ -129,3 +133,9 @@ def test_a_replaced_file_starts_anew(spark, work_dir):
     assert found() == ({(1, 2), (2, 3), (1, 3)}, [1])
     write("1", [(1, 2), (2, 4), (4, 5)])
     assert found() == ({(1, 2), (2, 4), (4, 5), (1, 3)}, [0])
+
+
+def test_tables_with_a_similar_name_are_not_read(spark, work_dir):
+    for name, edge in (("graph_edges", ("g", 1, 2, None)), ("graph_edges_2019", ("g", 3, 4, None))):
+        pq.write_table(spark.createDataFrame([edge], EDGE_SCHEMA).toArrow(), os.path.join(work_dir, f"{name}.parquet"))
+    assert [(r["node_a"], r["node_b"]) for r in graph_stream.streaming_edge_upsert(spark, work_dir).collect()] == [(1, 2)]

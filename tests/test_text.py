@@ -158,7 +158,8 @@ def test_tokenizer_matches_brute_force(spark):
 
 def test_collection_files(spark, tmp_path):
     texts = {"corpus/corpus=a/1.json": ['{"_id": "007", "title": "t", "text": "old"}', '{"_id": " ", "text": "x"}', "[1]",
-                                        '{"_id": "b", "text": "cut', '{"_id": "c"}', '{"text": "no id"}', ""],
+                                        '{"_id": "b", "text": "cut', '{"_id": "c"}', '{"_id": "d", "text": "t"} more',
+                                        '{"_id": "d", "text": "t"} {"_id": "e", "text": "t"}', '{"_id": "d", "text": "t"},', '{"text": "no id"}', ""],
              "corpus/corpus=a/2.json": ['{"_id": "007", "text": "new\\n \\u2028é"}'],
              "queries/corpus=a/1.json": ['{"_id": " ", "text": ""}', '{"_id": "007", "text": "q"}']}
     for name, lines in texts.items():
@@ -168,4 +169,4 @@ def test_collection_files(spark, tmp_path):
     assert {tuple(r) for r in items.collect()} == {
         ("a", "doc", "007", None, "new\n \u2028é"), ("a", "query", " ", None, ""), ("a", "query", "007", None, "q")}
     rejected = spark.read.parquet(*map(str, tmp_path.glob("out/run=*/rejected"))).collect()
-    assert sorted(r["reason"] for r in rejected) == ["blank _id", "no _id", "no text"] + ["not a JSON object"] * 2
+    assert sorted(r["reason"] for r in rejected) == ["blank _id", "no _id", "no text"] + ["not a JSON object"] * 5
