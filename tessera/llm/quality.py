@@ -1,9 +1,9 @@
 """Line-first text cleaning and document quality rules.
 
-Each line is judged on its own: lines that are mostly symbols or are short and
-unfinished, navigation bars, and boilerplate phrases are removed.  A document
-is rejected when it is too short, repeats itself, or loses too much of its text
-to the line rules.
+Lines that are mostly symbols, navigation bars, menus with an entry per line, and
+boilerplate phrases are removed.  A document is rejected when it is too short, repeats
+itself, or loses too much of its text to the line rules.  Headings, list items, verse and program
+code are short and end without a mark too, so that alone removes no line.
 """
 
 from __future__ import annotations
@@ -19,14 +19,20 @@ from tessera.llm.arrow_map import annotate
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_LOST_PERCENT = 50
-SHORT_LINE_WORDS = 5
+#: A menu has at least so many lines in a row, of so few words each.
+MENU_LINES = 4
+MENU_WORDS = 2
 BOILERPLATE_LINE_WORDS = 30
 
 SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\r\x0b\x0c"
-#: A finished line ends in one of these, closing quotes and brackets aside.
-_FINISHED = re.compile(r"[.!?:;…。！？؟।][\"'”’»)\]]*$")
-_MARKS = re.compile(r"[!#*$%&|<>{}\[\]=~^\\]+")
+_MARKS = re.compile(r"[!#*$%&|<>{}\[\]=~^\\]")
+#: A mark three times in a row; one alone may be a heading's.
+_MARK_RUNS = re.compile(r"([!#*$%&|<>=~^])\1\1")
+_LETTERS = re.compile(r"[^\W_]")
+#: An entry of a menu: words of letters only.  In scripts without spaces a whole sentence may look like one word.
+_ENTRY = re.compile(r"[^\W\d_]+( [^\W\d_]+)*")
+_NO_SPACES = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 #: Marks that stand alone between link texts; inside words and around quotes they are ordinary.
 _SEPARATORS = re.compile(r"\s+[|›»•·→]\s+")
 LINK_WORDS = 4
@@ -36,7 +42,8 @@ _NAVIGATION = frozenset(
 _BOILERPLATE = re.compile(
     r"all rights reserved|enable javascript|cookie (policy|settings|preferences|notice|consent)|"
     r"\b(we use|(site|page) uses|accept|accept all) cookies\b|"
-    r"(^\W*|\b(our|(agree to|accept|read|see)( the)?) )(terms of (use|service)|privacy policy)\b|"
+    r"(^\W*|\b(our|(agree to|accept)( the)?) )(terms of (use|service)|privacy policy)\b|"
+    r"\b(read|see)( the)? (terms of (use|service)|privacy policy)\W*$|^\W*(read|show|view|see|load) (more|all)\W*$|"
     r"^\W*(powered by|subscribe to)\b|\b(licen[sc]ed|released) under .*\b(licen[sc]e|creative commons|cc)\b",
     re.IGNORECASE)
 
@@ -55,9 +62,8 @@ def failed_rule(line: str) -> str | None:
     words = line.split()
     if not words:
         return None
-    if 3 * len(_MARKS.findall(line)) > len(words):
-        return "punctuation"
-    if len(words) < SHORT_LINE_WORDS and not _FINISHED.search(line.rstrip()):
+    runs = len(_MARK_RUNS.findall(line))
+    if (runs > 1 and 3 * runs > len(words)) or len(_MARKS.findall(line)) > len(_LETTERS.findall(line)):
         return "punctuation"
     separators = _separators(line)
     if (separators > 1 and 6 * separators > len(words)) or all(w.lower() in _NAVIGATION for w in words):
@@ -67,6 +73,21 @@ def failed_rule(line: str) -> str | None:
     return None
 
 
+def remaining_lines(lines: list[str]) -> list[str]:
+    """The lines that pass, without menus: runs of short lines that are names and nothing else."""
+    kept, run = [], []
+    for line in [*lines, ""]:
+        entry = line.strip()
+        if _ENTRY.fullmatch(entry) and entry[0].isupper() and len(entry.split()) <= MENU_WORDS and not _NO_SPACES.search(entry):
+            run.append(line)
+            continue
+        if len(run) < MENU_LINES:
+            kept += run
+        run = []
+        kept.append(line)
+    return [line for line in kept[:-1] if failed_rule(line) is None]
+
+
 def repeated_words(words: list[bytes], window: int = 3) -> int:
     """Words inside windows that occur at least twice in the text, the first included."""
     windows = list(zip(*(words[i:] for i in range(window))))
@@ -86,7 +107,7 @@ def _judge(text: bytes, with_text: bool) -> tuple:
     worded = [line for line in text.split(b"\n") if line.strip(_SPACES)]
     n_repeat = repeated_words(words)
     base_failed = len(words) < MIN_WORDS or 100 * n_repeat > MAX_REPEATED_PERCENT * len(words)
-    stay = [line for line in lines if failed_rule(line) is None]
+    stay = remaining_lines(lines)
     chars = sum(map(len, lines))
     lost = chars - sum(map(len, stay))
     n_spaces = len(text) - len(text.translate(None, _SPACES))

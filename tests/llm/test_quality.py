@@ -4,7 +4,7 @@ from collections import Counter
 from corpora import odd_documents, prose
 from pyspark.sql import functions as F
 
-from tessera.llm.quality import clean_documents, failed_rule, judge_quality
+from tessera.llm.quality import clean_documents, failed_rule, judge_quality, remaining_lines
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -41,7 +41,7 @@ def test_line_rules():
     assert failed_rule("¿Qué?") is None
     assert failed_rule("Home | About | Contact | Login | Help") in ("navigation", "punctuation")
     assert failed_rule("home search login menu help") == "navigation"
-    assert failed_rule("Read more") == "punctuation"
+    assert failed_rule("Read more") == "boilerplate"
     assert failed_rule("### $$$ word *** &&&") == "punctuation"
     assert failed_rule("© 2020 Example. All rights reserved.") == "boilerplate"
 
@@ -58,6 +58,31 @@ def test_ordinary_sentences_stay():
         assert failed_rule(line) == "boilerplate", line
 
 
+def test_short_lines_without_a_mark_stay():
+    text = """Methods and results
+- two cups flour
+- one spoon sugar
+Under the hill
+the river sleeps
+สวัสดีชาวโลก
+今日は良い天気
+東京 大阪
+total = 0
+a[i] = b
+if x == y && z:
+### Usage
+Read the privacy policy before you write one, said the professor."""
+    assert remaining_lines(text.split("\n")) == text.split("\n")
+    code = [f"x{i} = y{i}" for i in range(60)]
+    assert remaining_lines(code) == code
+
+
+def test_menus_with_an_entry_per_line_go():
+    menu, heading = ["About us", "Local news", "Sport", "Weather", "Jobs"], ["Results", "", "We found three stones."]
+    assert remaining_lines(menu + heading + menu) == heading[1:]
+    assert remaining_lines(heading) == heading
+
+
 def varied(n, start=0):
     return " ".join(f"word{i}" for i in range(start, start + n)) + "."
 
