@@ -56,7 +56,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard that each document belongs to."""
     shards = [f"shard-{i:04d}" for i in range(N_SHARDS)]
-    return sharding.assign_shards(_table(spark, data_dir, "documents").select("doc_id"), ["doc_id"], shards)
+    # The other columns spread documents without an id.
+    return sharding.assign_shards(_table(spark, data_dir, "documents"), ["doc_id"], shards).select("doc_id", "slot", "shard")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], id
     """Fit a chain on at most ``sample_rows`` labelled rows, chosen by the hash of their id.
 
     ``labels`` has ``id_col`` and a 0/1 column per category, in the order of the
-    chain; rows with a null in any of them are left out.  Equal texts share a fold.
+    chain; rows with a null in any of them are left out.  Of documents that share an id, one is
+    learnt from, so the sample is bounded.  Equal texts share a fold.
     The words are those whose share of rows differs most clearly between a
     category's two classes; words that differ by chance would drown the telling ones
     in long texts.  A category with a single class gets a constant model.
@@ -103,7 +104,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], id
     chosen = (labels.select(id_col, *[F.col(c).cast("int").alias(f"y{i}") for i, c in enumerate(categories)])
               .dropna().dropDuplicates([id_col]).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows))
     ys = [f"y{i}" for i in range(len(categories))]
-    rows = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
+    rows = (docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
+            .groupBy(id_col, *ys).agg(F.min("text").alias("text")))
     rows = annotate(rows.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS))), "text",
                     "words array<binary>", lambda: lambda text: (sorted(distinct_words(text)),),
                     keep=["fold", *ys]).checkpoint()
