@@ -14,6 +14,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.hot_keys import join_facts
 from tessera.llm.term_matrix import document_term_matrix, row_measures
 
 FILTERS = "ABCDE"
@@ -41,11 +42,11 @@ def failed_filters(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = row_measures(document_term_matrix(described, "text"))
     # Only texts that occur more than once need to be looked up.
     first = (described.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-             .filter("copies > 1").drop("copies"))
+             .filter("copies > 1"))
     flags = [F.col("n_words") < MIN_WORDS, 100 * F.col("n_distinct") < MIN_DISTINCT_PERCENT * F.col("n_words"),
              F.col("c"), F.col("d"), F.coalesce(F.col("id") > F.col("first"), F.lit(False))]
     failed = reduce(add, [F.when(flag, 2 ** i).otherwise(0) for i, flag in enumerate(flags)])
-    return rows.join(first, "digest", "left").select("doc.*", failed.alias("failed"))
+    return join_facts(rows, first, "digest", "copies", docs.count(), "id").select("doc.*", failed.alias("failed"))
 
 
 def audit_filters(failed: DataFrame, part: Column, good: Column, toxic: Column) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.arrow_map import annotate
 from tessera.llm.components import connected_components
+from tessera.llm.hot_keys import join_facts
 from tessera.session import ensure_checkpoint_dir
 
 HASH_SEED = 42
@@ -123,14 +124,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = add_fingerprints(docs, text_col, shingle_words, keep=[id_col]).checkpoint()
-    first = rows.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"))
+    first = rows.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"), F.count("*").alias("copies"))
     roots = _roots(first, max_bits)
     linked = roots.join(first, "fingerprint")
     named = (linked.groupBy("root").agg(F.min("first_id").alias("group_id"))
              .join(roots, "root").select("fingerprint", "group_id"))
     groups = (first.join(named, "fingerprint", "left")
-              .select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id")))
-    return rows.join(groups, "fingerprint").select(id_col, "fingerprint", "component_id")
+              .select("fingerprint", "copies", F.coalesce("group_id", "first_id").alias("component_id")))
+    return join_facts(rows, groups, "fingerprint", "copies", rows.count(), id_col).select(
+        id_col, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
