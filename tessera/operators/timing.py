@@ -25,3 +25,12 @@ def speedup_report(run_times: DataFrame, max_threads: int = 10) -> DataFrame:
     return (runs.join(base, ["dataset", "solver"], "left")
             .select("dataset", "solver", F.col("n_threads").cast("int"), "seconds", "baseline",
                     (F.col("baseline") / F.col("seconds")).alias("speedup")))
+
+
+def speedup_of_files(times: DataFrame) -> DataFrame:
+    """Speedup over one thread beside each dataset's size, for the rows of timing files.
+
+    It is null without a time for one thread and for runs of no measurable time.
+    """
+    return times.select("solver", "dataset", "nodes", "edges", "density", "n_threads", "seconds",
+                        F.when(F.col("seconds") != 0, F.col("one_thread") / F.col("seconds")).alias("speedup"))

@@ -110,6 +110,11 @@ def graph_folder_job(spark: SparkSession, folder: str, out_root: str | None = No
     return spark.read.schema(report.schema).json(f"{run}/report")
 
 
+def timing_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Speedups from the timing files of recorded runs, in ``<folder>/solver=<name>/``."""
+    return timing.speedup_of_files(edge_src.read_timing_folders(spark, folder))
+
+
 def truss_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest truss that each edge belongs to."""
     return g.truss_decomposition(g.simple_edges(graph_edges(spark, data_dir)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,6 +169,25 @@ def kprime_by_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.kprime_by_recall(_mean_recall_steps(spark, data_dir))
 
 
+def recall_sweep_report(spark: SparkSession, data_dir: str, ks: list[int] | None = None,
+                        out_root: str | None = None) -> DataFrame:
+    """Recall of every query at every budget, as one row per k and query.
+
+    Writes one table per corpus to ``<run>/wide/<corpus>`` (its name percent-encoded), with a column for each
+    budget, named by it.  Returns the same rows with the budgets' recalls as an array.
+    """
+    s = _search(spark, data_dir)
+    run = tables.new_run(out_root or tables.job_root(spark, "recall_sweep_report"))
+    tables.write_table(rt.recall_sweep(s.first_budgets(ks).checkpoint(), s.queries), f"{run}/rows")
+    rows = spark.read.parquet(f"{run}/rows")
+    for corpus, width in rows.groupBy("corpus").agg(F.max(F.size("recalls"))).collect():
+        budgets = [f"recalls[{i}] AS `{i + 1}`" for i in range(width)]
+        tables.write_table(rows.where(F.col("corpus") == corpus).selectExpr("corpus", "k", "query_key", *budgets),
+                           f"{run}/wide/{quote(corpus, safe='')}")
+    tables.commit_run(spark, run)
+    return rows
+
+
 def new_candidates(spark: SparkSession, data_dir: str, max_k_prime: int = 100) -> DataFrame:
     """Documents entering each query's candidate union, at the budget where they enter."""
     return rt.new_candidates(topk_sparse(spark, data_dir, max_k_prime), topk_dense(spark, data_dir, max_k_prime))

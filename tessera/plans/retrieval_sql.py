@@ -106,6 +106,13 @@ FROM cand GROUP BY corpus, k, query_key, k_prime"""
 RECALL_MEAN = f"""
 SELECT corpus, k, k_prime, avg(recall) AS mean_recall FROM ({RECALL_CURVE}) GROUP BY ALL"""
 
+RECALL_SWEEP_REPORT = f"""
+WITH curve AS ({RECALL_CURVE}),
+width AS (SELECT corpus, max(k_prime) AS width FROM curve GROUP BY corpus)
+SELECT corpus, k, query_key,
+       list_resize(list(recall ORDER BY k_prime), any_value(width), max(recall)) AS recalls
+FROM curve JOIN width USING (corpus) GROUP BY corpus, k, query_key"""
+
 KPRIME_AT_90 = f"""
 SELECT corpus, k, (min(k_prime) FILTER (WHERE mean_recall > 0.9))::INTEGER AS k_prime
 FROM ({RECALL_MEAN}) GROUP BY corpus, k"""

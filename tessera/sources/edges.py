@@ -9,6 +9,7 @@ EDGE_SCHEMA = "graph string, src long, dst long, added_at timestamp"
 EDGE_LINE_SCHEMA = "line_no long, graph string, line string"
 GRAPH_INFO_SCHEMA = "graph string, nodes long, edges long, triangles long"
 RUN_TIMES_SCHEMA = "dataset string, solver string, n_threads int, seconds double, run_at timestamp"
+TIMING_FIELDS = "nodes: long, edges: long, density: double, time: map<string, double>"
 LEXICON_SCHEMA = "lang string, term string, base string, kind string"
 
 # A valid edge line: two fields of decimal digits separated by blanks or tabs.
@@ -48,6 +49,22 @@ def read_info_folders(spark: SparkSession, root: str) -> DataFrame:
     return files.schema(GRAPH_INFO_SCHEMA).json(root).select("graph", "nodes", "edges", "triangles")
 
 
+def read_timing_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded run times in the files of ``<root>/solver=<name>/``: one row per solver, dataset and thread count.
+
+    A file is a JSON object with a member per dataset: ``{"nodes", "edges", "density", "time": {"1": 2.5}}``,
+    where ``time`` gives seconds by thread count.  Fields left out are null; ``one_thread`` is the time of one
+    thread in the same file.  A file that is no such object stops the job.
+    """
+    text = spark.read.schema("value string, solver string").text(root, wholetext=True)
+    runs = F.from_json("value", f"map<string, struct<{TIMING_FIELDS}>>", {"mode": "FAILFAST"})
+    sets = text.select("solver", F.explode(runs).alias("dataset", "run")).select("solver", "dataset", "run.*")
+    return sets.select("solver", "dataset", "nodes", "edges", "density",
+                       F.try_element_at("time", F.lit("1")).alias("one_thread"),
+                       F.explode("time").alias("n_threads", "seconds")).withColumn(
+        "n_threads", F.col("n_threads").cast("int"))
+
+
 def read_graph_info(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(GRAPH_INFO_SCHEMA).parquet(path)
 

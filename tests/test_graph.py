@@ -1,3 +1,4 @@
+import json
 import random
 
 import pytest
@@ -149,3 +150,22 @@ def test_graph_folders_with_missing_files(spark, tmp_path):
     report = jobs.graph_folder_job(spark, f"{tmp_path}/in", f"{tmp_path}/out").orderBy("graph").collect()
     assert [tuple(r) for r in report] == [("007", 3, 3, 1.0, 3, 1, 1, True), ("b", None, None, None, 1, 0, 0, None),
                                           ("c", 1, 0, None, None, None, None, None)]
+
+
+def test_timing_files_keep_names_and_left_out_fields(spark, tmp_path):
+    folder = tmp_path / "solver=threads"
+    folder.mkdir()
+    (folder / "times.json").write_text(json.dumps({
+        'Mail "v1.0" ': {"nodes": 3, "edges": 3, "density": 1.0, "time": {"1": 8.0, "2": 4.0, "16": 0.0}},
+        "mail": {"time": {"4": 1.5}}, "idle": {"nodes": 2, "time": {}}}, indent=2))
+    found = {(r["dataset"], r["n_threads"]): r for r in jobs.timing_files_job(spark, str(tmp_path)).collect()}
+    assert {key: r["speedup"] for key, r in found.items()} == {
+        ('Mail "v1.0" ', 1): 1.0, ('Mail "v1.0" ', 2): 2.0, ('Mail "v1.0" ', 16): None, ("mail", 4): None}
+    assert found["mail", 4][:6] == ("threads", "mail", None, None, None, 4)
+
+
+def test_a_broken_timing_file_stops_the_job(spark, tmp_path):
+    (tmp_path / "solver=threads").mkdir()
+    (tmp_path / "solver=threads" / "times.json").write_text('{"mail": {"time": {"1": 8.0')
+    with pytest.raises(Exception, match="(?i)malformed"):
+        jobs.timing_files_job(spark, str(tmp_path)).collect()

@@ -22,6 +22,7 @@ JOBS = [
     (jobs.new_candidates, sql.NEW_CANDIDATES),
     (jobs.recall_curve, sql.RECALL_CURVE),
     (jobs.recall_mean, sql.RECALL_MEAN),
+    (jobs.recall_sweep_report, sql.RECALL_SWEEP_REPORT),
     (jobs.kprime_at_90, sql.KPRIME_AT_90),
     (jobs.kprime_by_recall, sql.KPRIME_BY_RECALL),
     (jobs.retrieval_evaluation_job, sql.RETRIEVAL_EVALUATION_JOB),
@@ -79,3 +80,22 @@ def test_probe_ranks_equal_full_sort(spark):
 def test_new_candidates_gain_one_or_two_per_budget(spark, small_dir):
     rows = jobs.new_candidates(spark, small_dir, 20).groupBy("query_key", "k_prime").count().collect()
     assert rows and all(r["count"] in (1, 2) for r in rows)
+
+
+def test_wide_recall_tables_hold_a_column_per_budget(spark, small_dir, tmp_path):
+    report = jobs.recall_sweep_report(spark, small_dir, [3, 10], str(tmp_path)).collect()
+    for corpus in {r["corpus"] for r in report}:
+        expected = {(r["k"], r["query_key"]): r["recalls"] for r in report if r["corpus"] == corpus}
+        width = len(next(iter(expected.values())))
+        table, = tmp_path.glob(f"run=*/wide/{corpus}")
+        wide = spark.read.parquet(str(table))
+        assert wide.columns == ["corpus", "k", "query_key", *(str(i + 1) for i in range(width))]
+        assert {(r["k"], r["query_key"]): list(r[3:]) for r in wide.collect()} == expected
+
+
+def test_short_recall_curves_repeat_their_last_value(spark):
+    first = spark.createDataFrame([("c", 1, "q", 2), ("c", 2, "q", 2), ("c", 2, "q", 4)],
+                                  "corpus string, k int, query_key string, k_first int")
+    queries = spark.createDataFrame([("c", "q")], "corpus string, query_key string")
+    assert {r["k"]: r["recalls"] for r in rt.recall_sweep(first, queries).collect()} == {
+        1: [0.0, 1.0, 1.0, 1.0], 2: [0.0, 0.5, 0.5, 1.0]}

@@ -6,12 +6,14 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 from oracle import assert_same
+from pyspark.sql import functions as F
 
 from tessera.plans import graph_sql, retrieval_sql, simjoin_sql, text_sql
 from tessera.session import shared_dir
 from tessera.sources.edges import EDGE_SCHEMA
 from tessera.sources.tables import source_key
 from tessera.streaming import corpus_stream, graph_stream, query_stream
+from tessera.streaming.state import BatchLog
 
 STREAMS = [
     (corpus_stream.streaming_corpus_upsert, text_sql.INGEST_CORPUS),
@@ -139,3 +141,19 @@ def test_tables_with_a_similar_name_are_not_read(spark, work_dir):
     for name, edge in (("graph_edges", ("g", 1, 2, None)), ("graph_edges_2019", ("g", 3, 4, None))):
         pq.write_table(spark.createDataFrame([edge], EDGE_SCHEMA).toArrow(), os.path.join(work_dir, f"{name}.parquet"))
     assert [(r["node_a"], r["node_b"]) for r in graph_stream.streaming_edge_upsert(spark, work_dir).collect()] == [(1, 2)]
+
+
+def test_a_batch_reads_only_the_neighbours_it_touches(spark, work_dir):
+    log = BatchLog(spark, f"{work_dir}/state")
+    rows = lambda edges: spark.createDataFrame([("g", a, b, None) for a, b in edges], EDGE_SCHEMA)
+    graph_stream.triangle_batch(log, rows([(i, i + d) for i in range(300) for d in (1, 2)]), 0)
+    edge = spark.createDataFrame([("g", 5, 8)], "graph string, node_a long, node_b long")
+    stored = glob.glob(f"{work_dir}/state/neighbours/*/*/bucket=*")
+    known = graph_stream.known_neighbours(log, edge, 1)
+    assert len(stored) > 100
+    assert known.select(F.input_file_name()).distinct().count() <= 2
+    assert {r["other"] for r in known.where("node = 5").collect()} == {3, 4, 6, 7}
+    graph_stream.triangle_batch(log, rows([(5, 8), (8, 5), (1, 2), (0, 3)]), 1)
+    # 5-8 closes triangles with 6 and 7, 0-3 with 1 and 2; the first batch holds one for each start.
+    assert [r["delta"] for r in log.read("deltas", graph_stream.DELTA, only=1).collect()] == [4]
+    assert [r["triangles"] for r in graph_stream.current_triangles(log).collect()] == [303]
