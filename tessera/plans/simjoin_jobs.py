@@ -168,23 +168,24 @@ def pairs_summary(spark: SparkSession, data_dir: str,
                   thresholds: list[float] | None = None, k_ratio: float = LENGTH_RATIO) -> DataFrame:
     """Pairs found by each exact-answer method at each threshold, per corpus.
 
-    Every method returns all of its pairs above t with their similarity, so a
-    method run once at the lowest threshold holds its answer for every higher
-    threshold too: the pairs whose similarity exceeds it.  The index is
-    checkpointed once and shared by the methods.
+    All methods find pairs by the same join; the length methods keep those of similar length.  So the join
+    runs once, at the lowest threshold, and its pairs are counted for every method and threshold they meet.
     """
     thresholds = _checked(thresholds, k_ratio)
     ensure_checkpoint_dir(spark)
     idx = _index(spark, data_dir)
     idx = _stored_index(idx, idx.weights.checkpoint(), idx.tok.checkpoint())
     corpora = idx.docs.select("corpus").distinct()
-    order = tfidf.idf_permutation(idx.idf)
-    lowest = thresholds[0]
-    found = None
-    for method in METHODS:
-        part = _method_pairs(idx, method, lowest, k_ratio, order).select(
-            "corpus", F.lit(method).alias("method"), "similarity")
-        found = part if found is None else found.unionByName(part)
+    lengths = _token_lengths(idx).join(sj.weighted_term_counts(idx.weights).withColumnRenamed("n", "n_terms"),
+                                       ["corpus", "doc_key"])
+    pairs = _pairs(idx, thresholds[0])
+    for side in "ab":
+        pairs = pairs.join(lengths.select("corpus", F.col("doc_key").alias(f"doc_{side}"), F.col("n").alias(f"tokens_{side}"),
+                                          F.col("n_terms").alias(f"terms_{side}")), ["corpus", f"doc_{side}"])
+    alike = lambda n: F.greatest(f"{n}_a", f"{n}_b") <= F.lit(float(k_ratio)) * F.least(f"{n}_a", f"{n}_b")
+    methods = F.array_compact(F.array(F.lit("exact"), F.lit("prefix"), F.when(alike("tokens"), F.lit("length_tokens")),
+                                      F.when(alike("terms"), F.lit("length_terms"))))
+    found = pairs.select("corpus", "similarity", F.explode(methods).alias("method"))
     levels = F.array(*[F.lit(t) for t in thresholds])
     counts = (found.select("corpus", "method", F.explode(
                   F.filter(levels, lambda t: F.col("similarity") > t)).alias("threshold"))
