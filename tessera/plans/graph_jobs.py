@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
+from tessera.operators import graph_growth as growth
 from tessera.operators import timing
 from tessera.plans.common import edge_lines, graph_edges, graph_info, run_times
 from tessera.sources import edges as edge_src
@@ -48,6 +49,11 @@ def clustering_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.clustering_coefficients(g.simple_edges(graph_edges(spark, data_dir)))
 
 
+def graph_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes, edges, triangles and closure of each graph at the end of every month."""
+    return growth.graph_growth(graph_edges(spark, data_dir))
+
+
 def graph_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density from declared node and edge counts."""
     return g.graph_density(graph_info(spark, data_dir))

@@ -131,3 +131,22 @@ STREAMING_EDGE_UPSERT = """
 SELECT graph, least(src, dst) AS node_a, greatest(src, dst) AS node_b,
        min(added_at) AS first_added_at
 FROM graph_edges WHERE src <> dst GROUP BY ALL"""
+
+GRAPH_GROWTH = """
+WITH e AS (
+  SELECT graph, least(src, dst) AS a, greatest(src, dst) AS b,
+         date_trunc('month', make_timestamp(epoch_us(min(added_at))))::DATE AS m
+  FROM graph_edges WHERE src <> dst AND added_at IS NOT NULL GROUP BY ALL),
+months AS (SELECT graph, unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH))::DATE AS month FROM e GROUP BY graph),
+t AS (SELECT x.graph, greatest(x.m, y.m, z.m) AS m
+      FROM e x JOIN e y ON y.graph = x.graph AND y.a = x.b
+      JOIN e z ON z.graph = x.graph AND z.a = x.a AND z.b = y.b),
+degrees AS (
+  SELECT graph, month, node, count(*) AS d
+  FROM (SELECT graph, m, unnest([a, b]) AS node FROM e) JOIN months USING (graph) WHERE m <= month GROUP BY ALL),
+sizes AS (SELECT graph, month, count(*) AS nodes, sum(d) // 2 AS edges, sum(d * (d - 1)) // 2 AS triples
+          FROM degrees GROUP BY ALL),
+closed AS (SELECT graph, month, count(*) AS triangles FROM t JOIN months USING (graph) WHERE m <= month GROUP BY ALL)
+SELECT graph, month, nodes, edges::BIGINT AS edges, coalesce(triangles, 0) AS triangles,
+       CASE WHEN triples > 0 THEN 3 * coalesce(triangles, 0) / triples::DOUBLE END AS closure
+FROM sizes LEFT JOIN closed USING (graph, month)"""

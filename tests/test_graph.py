@@ -5,6 +5,7 @@ import pytest
 from oracle import assert_same
 
 from tessera.operators import graph as g
+from tessera.operators.graph_growth import graph_growth
 from tessera.plans import graph_jobs as jobs
 from tessera.plans import graph_sql as sql
 from tessera.sources import edges as edge_src
@@ -19,6 +20,7 @@ JOBS = [
     (jobs.clustering_coefficients, sql.CLUSTERING_COEFFICIENTS),
     (jobs.graph_density, sql.GRAPH_DENSITY),
     (jobs.graph_stats, sql.GRAPH_STATS),
+    (jobs.graph_growth, sql.GRAPH_GROWTH),
     (jobs.speedup_report, sql.SPEEDUP_REPORT),
     (jobs.ingest_edge_file, sql.INGEST_EDGE_FILE),
     (jobs.triangle_job, sql.TRIANGLE_JOB),
@@ -30,7 +32,7 @@ def test_graph_jobs_match_sql(spark, small_dir, job, query):
     assert_same(job(spark, small_dir), small_dir, query)
 
 
-@pytest.mark.parametrize("job,query", JOBS[:10], ids=[j.__name__ for j, _ in JOBS[:10]])
+@pytest.mark.parametrize("job,query", JOBS[:11], ids=[j.__name__ for j, _ in JOBS[:11]])
 def test_graph_jobs_on_odd_rows(spark, odd_dir, job, query):
     assert_same(job(spark, odd_dir), odd_dir, query)
 
@@ -169,3 +171,20 @@ def test_a_broken_timing_file_stops_the_job(spark, tmp_path):
     (tmp_path / "solver=threads" / "times.json").write_text('{"mail": {"time": {"1": 8.0')
     with pytest.raises(Exception, match="(?i)malformed"):
         jobs.timing_files_job(spark, str(tmp_path)).collect()
+
+
+def test_growth_fills_quiet_months_and_dates_triangles_by_their_last_edge(spark):
+    rows = [(1, 2, "2024-01-31 23:59:59"), (2, 1, "2024-02-01 00:00:00"), (2, 3, "2024-01-05 00:00:00"),
+            (3, 1, "2024-04-01 00:00:00"), (4, 4, "2025-01-01 00:00:00")]
+    edges = spark.createDataFrame([("g", *r) for r in rows], "graph string, src long, dst long, at string").selectExpr(
+        "graph", "src", "dst", "to_timestamp(at || ' UTC', 'yyyy-MM-dd HH:mm:ss z') AS added_at")
+    expected = [("2024-01-01", 3, 2, 0, 0.0), ("2024-02-01", 3, 2, 0, 0.0), ("2024-03-01", 3, 2, 0, 0.0),
+                ("2024-04-01", 3, 3, 1, 1.0)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/Lima"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            grown = graph_growth(edges).orderBy("month").collect()
+            assert [(str(r["month"]), *r[2:]) for r in grown] == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
