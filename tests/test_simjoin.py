@@ -202,3 +202,21 @@ def test_common_term_does_not_pair_all_its_documents(spark):
         dots = [(round(sum(w * v[t] for t, w in u.items() if t in v), 9), b) for b, v in vectors.items() if b != a]
         want = sorted((-s, b) for s, b in dots if s)[:3]
         assert found.get(a, []) == [(b, -s) for s, b in want]
+
+
+def test_blocks_hold_each_document_a_few_times_and_lose_no_pair(spark, monkeypatch):
+    # Made-up weights: all documents share two terms that no filter can skip, and come in pairs that are alike.
+    rows = [("c", f"d{i:03}", term, w) for i in range(120) for term, w in (("x", 0.6), ("y", 0.48), (f"own{i // 2}", 0.64))]
+    weights = spark.createDataFrame(rows, "corpus string, doc_key string, term string, weight double")
+    order = weights.select("corpus", "term").distinct().withColumn(
+        "pos", F.when(F.col("term") == "x", 998).when(F.col("term") == "y", 999).otherwise(F.substring("term", 4, 3).cast("int")))
+    monkeypatch.setattr(sj, "SMALL_BLOCK", 10)
+    docs = sj._pack(weights.join(order, ["corpus", "term"]), F.min("pos"))
+    for block_docs, blocks in ((1000, 4), (20, 6)):
+        monkeypatch.setattr(sj, "BLOCK_DOCS", block_docs)
+        assert sj._block_pairs(docs, block_docs).count() == 120 * blocks
+        found = [(r["doc_a"], r["doc_b"]) for r in sj.prefix_pairs(weights, order, 0.9).collect()]
+        assert sorted(found) == [(f"d{i:03}", f"d{i + 1:03}") for i in range(0, 120, 2)]
+    last = sj.prefix_pairs_detail(weights, order, 0.9).select("last_shared.term", "last_shared.pos").distinct().collect()
+    assert [tuple(r) for r in last] == [("y", 999)]
+    assert sj.sparse_dot(weights).count() == 120 * 119 // 2
