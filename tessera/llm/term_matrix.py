@@ -110,7 +110,9 @@ def document_term_matrix(docs: DataFrame, text_col: str = "text", keep: list[str
                     names=[f.name for f in schema])
 
     folder = f"{shared_dir(spark)}/term_matrix/{uuid.uuid4().hex}"
-    source.mapInArrow(task, schema).write.option("compression", "zstd").parquet(folder)
+    # Spark reads a Parquet row group's rows together, and these are large: one shard each.
+    (source.mapInArrow(task, schema).write.option("compression", "zstd").option("parquet.block.row.count.limit", 1)
+     .parquet(folder))
     local = spark.read.schema(schema).parquet(folder)
     list_bytes = local.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     lists = _cut_lists(local.select("shard", "words"), math.ceil((list_bytes + 1) / BUCKET_BYTES)).groupBy("bucket")

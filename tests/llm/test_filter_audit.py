@@ -1,7 +1,9 @@
 import re
 from itertools import permutations
+from urllib.parse import urlparse
 
 from corpora import odd_documents, prose
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from tessera.llm.filter_audit import audit_filters, failed_filters
@@ -63,3 +65,10 @@ def test_audit_equals_running_the_filters(spark):
                     len(left), len(gone), sum(own in f for _, f in mine) - len(gone), sum(f == {own} for _, f in mine),
                     sum(i % 2 == 1 for i, _ in gone), sum(i % 3 == 1 for i, _ in gone))
     assert found == {k: (*v, removed_by[k[0], k[1][k[2] - 1]]) for k, v in want.items()}
+
+
+def test_shards_are_read_one_at_a_time(spark):
+    docs = spark.range(0, 25_000, 1, 1).selectExpr("id", "concat('word ', id) AS text")
+    files = [parquet.ParquetFile(urlparse(f).path) for f in document_term_matrix(docs).shards.inputFiles()]
+    shards = sum(f.metadata.num_rows for f in files)
+    assert shards > len(files) and sum(f.num_row_groups for f in files) == shards
