@@ -9,7 +9,7 @@ the word, and the weights add up to the log-probability.
 The model grows with the corpus, so no task holds all of it.  Texts are encoded in
 batches.  Each batch sends the hashes of its distinct n-grams to be counted over
 all batches, gets the totals back, and builds the part of the automaton that its
-own texts can reach.  A frequent n-gram is sent once per batch, however often it
+own texts can reach, for some of them at a time.  A frequent n-gram is sent once per batch, however often it
 occurs.  Each order is counted by itself, so that only its n-grams lie on disk at a time.
 Words are identified by 64-bit hashes, longer n-grams by 56 bits.
 """
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from array import array
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -35,6 +36,8 @@ ORDER = 3
 CONTEXT_WEIGHT = 0.3
 BATCH_TOKENS = 1 << 20
 BUCKET_TOKENS = 1 << 20
+#: Tokens of the texts that one automaton is built for; a longer text has one to itself.
+AUTOMATON_TOKENS = 1 << 18
 #: Words of context repeated at the head of a continued text, so orders up to 5 can be used.
 CONTEXT_WORDS = 4
 _END = b"\n"  # can't be a word
@@ -170,7 +173,7 @@ def _count(table: pa.Table) -> pa.Table:
 
 
 class BackoffAutomaton:
-    """The part of the model that the n-grams of one batch can reach.
+    """The part of the model that the n-grams of some texts can reach.
 
     State 0 has no context and an arc for every word.  Each longer context seen in
     training is a state of its own.  With weight ``w``, the probability of a word
@@ -226,7 +229,20 @@ class BackoffAutomaton:
         return total
 
 
-def _score(order: int, train_tokens: int, train_types: int, weight: float, id_type: pa.DataType):
+def _runs(docs: list[dict], tokens: int) -> Iterator[list[dict]]:
+    """The pieces in order, cut after each that brings a run to ``tokens``."""
+    run, size = [], 0
+    for doc in docs:
+        run.append(doc)
+        size += doc["length"]
+        if size >= tokens:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
+def _score(order: int, train_tokens: int, train_types: int, weight: float, id_type: pa.DataType, automaton_tokens: int):
     """Score the texts of one batch from its encoded form and the totals of its n-grams."""
     def task(batch: pa.Table, answers: pa.Table) -> pa.Table:
         rows = []
@@ -235,16 +251,24 @@ def _score(order: int, train_tokens: int, train_types: int, weight: float, id_ty
             parts = sorted(answers.to_pylist(), key=lambda a: (a["n"], a["bucket"]))
             totals = [np.concatenate([unpack_ints(a["totals"], "<u8") for a in parts if a["n"] == n]
                                      or [np.zeros(0, "<u8")]).astype(float) for n in range(1, order + 1)]
-            automaton = BackoffAutomaton(grams, totals, ids, int(ids.max()) + 1, train_tokens, train_types, weight)
             seen = totals[0][grams.index[0]]
             base = np.log10((seen + 1) / (train_tokens + train_types + 1))
-            del grams, parts, totals  # the automaton is large enough
-            start = 0
-            for doc in row["docs"]:
-                end, own = start + doc["length"], start + doc["skip"]
-                rows.append((doc["row"], doc["id"], not doc["train"], end - own, int((seen[own:end] > 0).sum()),
-                             float(base[own:end].sum()), automaton.score(ids[start:end].tolist(), doc["skip"])))
-                start = end
+            keys, vocabulary = grams.keys, unpack_ints(row["vocabulary"], "<u8")
+            del grams, parts
+            end = 0
+            for docs in _runs(row["docs"], automaton_tokens):
+                first, length = end, sum(d["length"] for d in docs)
+                own_ids = ids[first:first + length]
+                own = Ngrams(own_ids, vocabulary, docs, order)
+                own_totals = [t[np.searchsorted(k, o)] for t, k, o in zip(totals, keys, own.keys)]
+                automaton = BackoffAutomaton(own, own_totals, own_ids, len(vocabulary), train_tokens, train_types, weight)
+                del own, own_totals
+                for doc in docs:
+                    start, end = end, end + doc["length"]
+                    new = start + doc["skip"]
+                    rows.append((doc["row"], doc["id"], not doc["train"], end - new, int((seen[new:end] > 0).sum()),
+                                 float(base[new:end].sum()), automaton.score(ids[start:end].tolist(), doc["skip"])))
+                del automaton  # before the next one is built
         kinds = (pa.int64(), id_type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
         columns = zip(*rows) if rows else [[] for _ in kinds]
         return pa.table([pa.array(list(c), t) for c, t in zip(columns, kinds)],
@@ -254,7 +278,8 @@ def _score(order: int, train_tokens: int, train_types: int, weight: float, id_ty
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text",
-                order: int = ORDER, weight: float = CONTEXT_WEIGHT, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
+                order: int = ORDER, weight: float = CONTEXT_WEIGHT, batch_tokens: int = BATCH_TOKENS,
+                automaton_tokens: int = AUTOMATON_TOKENS) -> DataFrame:
     """Train on the rows where ``train`` holds and score every row.
 
     Texts are lower-cased (A-Z), split at ASCII white space and closed by an end
@@ -287,7 +312,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     answers = reduce(DataFrame.union, [count_order(n) for n in range(1, order + 1)])
     types = answers.filter("n = 1").agg(F.sum("types")).first()[0] or 0
     pieces = (batches.groupBy("batch").cogroup(answers.groupBy("batch"))
-              .applyInArrow(_score(order, train_tokens, types, weight, id_type),
+              .applyInArrow(_score(order, train_tokens, types, weight, id_type, automaton_tokens),
                             f"row long, id {id_ddl}, held_out boolean, n_tokens long, n_known long, "
                             "base_score double, score double"))
     sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]

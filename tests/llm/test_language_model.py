@@ -66,3 +66,10 @@ def test_two_words_of_context_count(spark):
     texts = ["a b c", "x b d"] * 20 + ["a b c", "a b d"]
     rows = {r["doc_id"]: r["score"] for r in score_texts(documents(spark, texts), F.col("doc_id") < 40).collect()}
     assert rows[40] > rows[41] + 0.1
+
+
+def test_small_automata_give_the_same_scores(spark):
+    docs = documents(spark, [prose(300, s % 7) for s in range(30)]).coalesce(1)
+    scores = [{r["doc_id"]: tuple(r) for r in score_texts(docs, F.col("doc_id") % 4 != 0, automaton_tokens=n).collect()}
+              for n in (1, 1000, 1 << 20)]
+    assert len(scores[0]) == 30 and scores[0] == scores[1] == scores[2]
