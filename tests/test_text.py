@@ -170,3 +170,11 @@ def test_collection_files(spark, tmp_path):
         ("a", "doc", "007", None, "new\n \u2028é"), ("a", "query", " ", None, ""), ("a", "query", "007", None, "q")}
     rejected = spark.read.parquet(*map(str, tmp_path.glob("out/run=*/rejected"))).collect()
     assert sorted(r["reason"] for r in rejected) == ["blank _id", "no _id", "no text"] + ["not a JSON object"] * 5
+
+
+def test_terms_are_counted_without_a_table_of_counts_in_memory(spark):
+    tok = tfidf.tokenize(_docs(spark, ["pear apple pear", "123", "apple"]))
+    tf = tfidf.term_frequency_marked(tok)
+    assert "Aggregate" not in tf._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r["doc_key"], r["term"], r["tf"]) for r in tf.collect()} == {
+        ("d0", "pear", 2), ("d0", "apple", 1), ("d0", None, 1), ("d2", "apple", 1), ("d2", None, 1)}
