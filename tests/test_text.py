@@ -178,3 +178,17 @@ def test_terms_are_counted_without_a_table_of_counts_in_memory(spark):
     assert "Aggregate" not in tf._jdf.queryExecution().optimizedPlan().toString()
     assert {(r["doc_key"], r["term"], r["tf"]) for r in tf.collect()} == {
         ("d0", "pear", 2), ("d0", "apple", 1), ("d0", None, 1), ("d2", "apple", 1), ("d2", None, 1)}
+
+
+def test_texts_are_taken_apart_once_for_the_row_numbers(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    tok = tfidf.tokenize(_docs(spark, ["b a", "a", "123", "c b a"])).drop("terms")
+    rows = tfidf.row_mapping(tok.mapInArrow(counted, tok.schema)).collect()
+    assert sorted((r["row"], r["doc_key"], r["n_terms"]) for r in rows) == [(0, "d3", 3), (1, "d0", 2), (2, "d1", 1)]
+    assert reads.value == 4
