@@ -220,3 +220,21 @@ def test_blocks_hold_each_document_a_few_times_and_lose_no_pair(spark, monkeypat
     last = sj.prefix_pairs_detail(weights, order, 0.9).select("last_shared.term", "last_shared.pos").distinct().collect()
     assert [tuple(r) for r in last] == [("y", 999)]
     assert sj.sparse_dot(weights).count() == 120 * 119 // 2
+
+
+def test_join_neither_reads_weights_twice_nor_skips_a_late_match(spark):
+    # Made-up weights: "late" is the last term of the order, and only there do the first two documents reach 0.9.
+    rows = [("c", d, term, w) for d, own in (("a", "p"), ("b", "q"), ("d", "late"))
+            for term, w in (((own, 0.28), ("late", 0.96)) if own != "late" else (("r", 1.0),))]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    weights = spark.createDataFrame(rows, "corpus string, doc_key string, term string, weight double")
+    order = spark.createDataFrame([("c", t, i) for i, t in enumerate(["p", "q", "r", "late"])], "corpus string, term string, pos long")
+    found = sj.prefix_pairs(weights.mapInArrow(counted, weights.schema), order, 0.9).collect()
+    assert [(r["doc_a"], r["doc_b"], round(r["similarity"], 6)) for r in found] == [("a", "b", 0.9216)]
+    assert reads.value == len(rows)
