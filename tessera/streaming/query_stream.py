@@ -1,7 +1,7 @@
 """Answer queries arriving as a stream with their top-k documents by full score.
 
-The corpus side (cleaned documents, their tf-idf weights with idf fitted on
-all documents, and their vectors in blocks) is fixed and written once, so each
+The corpus side (blocks of the documents' vectors and tf-idf weights, with idf fitted on
+all documents, and the vectors of queries) is fixed and written once, so each
 micro-batch only tokenizes its own queries and searches it.
 Answers are logged per batch; a query already answered in an earlier batch
 (a repeated line) is skipped, so every query is answered once across restarts.
@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import retrieval as rt
-from tessera.operators.dense_search import vector_blocks
+from tessera.operators.hybrid_search import asked_queries, document_blocks
 from tessera.plans.common import documents, table_path, vectors
 from tessera.plans.retrieval_jobs import Search, query_weights
 from tessera.plans.text_jobs import corpus_index
@@ -30,13 +29,9 @@ def answer_batch(log: BatchLog, batch: DataFrame, batch_id: int, corpus_dir: str
     answered = log.read("answers", ANSWER_SCHEMA, before=batch_id).select("query_key").distinct()
     q = (batch.groupBy("query_key").agg(F.first("corpus").alias("corpus"), F.first("body").alias("body"))
          .join(answered, "query_key", "left_anti"))
-    docs = spark.read.parquet(f"{corpus_dir}/documents")
-    idf = spark.read.parquet(f"{corpus_dir}/idf")
-    weights = spark.read.parquet(f"{corpus_dir}/weights")
-    vecs = spark.read.parquet(f"{corpus_dir}/vectors")
-    blocks = spark.read.parquet(f"{corpus_dir}/vector_blocks")
-    sparse = rt.sparse_scores(query_weights(q, idf), weights).checkpoint()
-    best = Search(q, docs, vecs, sparse, blocks).top_full(k)
+    idf, vecs, blocks = (spark.read.parquet(f"{corpus_dir}/{t}") for t in ("idf", "vectors", "document_blocks"))
+    asked = asked_queries(q, query_weights(q, idf), vecs).checkpoint()
+    best = Search(asked, blocks).best("full", k)
     log.write("answers", batch_id, best.select("query_key", F.col("rank").cast("int"), "doc_key", "full"))
 
 
@@ -48,11 +43,10 @@ def prepare_corpus(spark: SparkSession, data_dir: str, root: str) -> str:
         return done
     run = tables.new_run(root)
     idx = corpus_index(documents(spark, data_dir), nonempty_fit=False)
-    tables.write_table(idx.docs.select("corpus", "doc_key"), f"{run}/documents")
+    vecs = vectors(spark, data_dir)
     tables.write_table(idx.idf, f"{run}/idf")
-    tables.write_table(idx.weights, f"{run}/weights")
-    tables.write_table(vectors(spark, data_dir), f"{run}/vectors")
-    tables.write_table(vector_blocks(idx.docs, vectors(spark, data_dir)), f"{run}/vector_blocks")
+    tables.write_table(vecs.where("item_kind = 'query'"), f"{run}/vectors")
+    tables.write_table(document_blocks(idx.docs, idx.weights, vecs), f"{run}/document_blocks")
     tables.note_inputs(spark, run, inputs)
     tables.commit_run(spark, run)
     return run
@@ -70,7 +64,7 @@ def streaming_query_topk(spark: SparkSession, data_dir: str, k: int = 10,
     if k < 1:
         raise ValueError("k must be at least 1")
     corpus_dir = prepare_corpus(spark, data_dir,
-                                job_root(spark, "streaming_query_corpus", source_key(data_dir)))
+                                job_root(spark, "streaming_query_blocks", source_key(data_dir)))
     root = stream_root(spark, f"streaming_query_topk/k={k}", data_dir, "query_set",
                        fixed=corpus_inputs(spark, data_dir))
     log = BatchLog(spark, f"{root}/state")
