@@ -205,9 +205,19 @@ class BackoffAutomaton:
                 n_states += len(states)
                 self.failure_cost += [math.log10(1 - weight)] * len(states)
                 self.failure_to += shorter[states].tolist()
-            arcs.append((source * n_words + last)[has_arc])
-            costs.append(np.log10(here[has_arc]))
-            targets.append(after[has_arc])
+            # A text takes the arc of the longest n-gram that has one, so shorter ones are needed only elsewhere.
+            left = grams.index[n - 1]
+            if n < order:
+                longer = grams.index[n]
+                unseen = longer < 0
+                unseen[~unseen] = totals[n][longer[~unseen]] == 0
+                left = left[unseen]
+            taken = np.zeros(len(at), bool)
+            taken[left[left >= 0]] = True
+            taken &= has_arc
+            arcs.append(source[taken] * n_words + last[taken])
+            costs.append(np.log10(here[taken]))
+            targets.append(after[taken])
             probability, state_after = here, after
         self.cost, self.target = array("d", np.concatenate(costs)), array("q", np.concatenate(targets))
         self.arcs = dict(zip(np.concatenate(arcs).tolist(), range(len(self.cost))))

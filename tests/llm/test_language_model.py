@@ -1,11 +1,12 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from corpora import documents, odd_documents, prose
 from pyspark.sql import functions as F
 
-from tessera.llm.language_model import CONTEXT_WEIGHT, score_texts
+from tessera.llm.language_model import CONTEXT_WEIGHT, BackoffAutomaton, Ngrams, score_texts
 
 
 def tokens_of(text):
@@ -73,3 +74,11 @@ def test_small_automata_give_the_same_scores(spark):
     scores = [{r["doc_id"]: tuple(r) for r in score_texts(docs, F.col("doc_id") % 4 != 0, automaton_tokens=n).collect()}
               for n in (1, 1000, 1 << 20)]
     assert len(scores[0]) == 30 and scores[0] == scores[1] == scores[2]
+
+
+def test_automaton_has_only_arcs_that_a_text_takes():
+    ids = np.array([1, 2, 3, 1, 2, 3, 0], "<u4")
+    grams = Ngrams(ids, np.arange(1, 5, dtype="<u8") << np.uint64(40), [{"length": 7, "skip": 0, "train": True}], 3)
+    automaton = BackoffAutomaton(grams, [grams.trained(n).astype(float) for n in (1, 2, 3)], ids, 4, 7, 4, CONTEXT_WEIGHT)
+    # One word and one pair begin the text; the other places have a triple each, of which one comes twice.
+    assert len(automaton.arcs) == 1 + 1 + 4
