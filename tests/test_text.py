@@ -76,6 +76,11 @@ def test_weights_are_unit_length(spark):
     assert all(abs(r["n"] - 1) < 1e-12 for r in norms)
 
 
+def test_idf_is_fitted_once_for_all_its_readers(spark):
+    idx = jobs.corpus_index(_docs(spark, ["apple apple pear", "pear plum", "plum kiwi kiwi"]))
+    assert idx.idf.inputFiles() and not [f for f in idx.idf.inputFiles() if "/term_counts/" in f]
+
+
 def test_chunk_sizes(spark):
     mapping = spark.createDataFrame([("c", f"d{i}", i) for i in range(10)],
                                     "corpus string, doc_key string, row long")
