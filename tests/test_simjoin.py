@@ -152,6 +152,24 @@ def test_projection_of_a_single_document(spark):
     assert set(_set(sj.projected_pairs(vecs, 0.5, 1))) == {("two", "b", "c")}
 
 
+def test_projection_reads_the_weights_once_and_adds_up_terms(spark):
+    # Made-up weights: "c" holds the terms of "a" and "b".
+    rows = [("two", "a", "x", 1.0), ("two", "b", "y", 1.0), ("two", "c", "x", 0.6), ("two", "c", "y", 0.8)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    weights = spark.createDataFrame(rows, "corpus string, doc_key string, term string, weight double")
+    dims = spark.createDataFrame([("two", 50)], "corpus string, dim long")
+    vecs = {r["doc_key"]: r["vec"] for r in sj.random_projection(weights.mapInArrow(counted, weights.schema), dims, seed=3).collect()}
+    assert reads.value == len(rows)
+    assert any(vecs["a"]) and vecs["a"] != vecs["b"]
+    assert vecs["c"] == pytest.approx([0.6 * x + 0.8 * y for x, y in zip(vecs["a"], vecs["b"])])
+
+
 def test_similarity_job_notices_a_changed_corpus(spark, tmp_path):
     def write(name, texts):
         rows = [("c", k, "", t, "en", datetime.datetime(2020, 1, 1)) for k, t in texts]
